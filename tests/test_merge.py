@@ -1,0 +1,16 @@
+from importlib import resources
+
+from conftest import data_dir
+from oracle import assert_same, duck
+
+from offerweave.plans import merge_jobs
+
+
+def sql(name: str) -> str:
+    return resources.files("offerweave.plans").joinpath("sql", f"{name}.sql").read_text()
+
+
+def test_probabilistic_merge_matches_sql(spark):
+    d = data_dir("sf0.01")
+    got = merge_jobs.probabilistic_merge(spark, d)
+    assert_same(got, duck(d), sql("probabilistic_merge"))
