@@ -57,7 +57,7 @@ def field_path(name: str) -> str:
 
 def field(v: Column, name: str) -> Column:
     """The field as a VARIANT: SQL NULL when absent, a variant null when JSON null."""
-    return F.variant_get(v, field_path(name))
+    return F.variant_get(v, field_path(name), "variant")
 
 
 def field_type(v: Column, name: str) -> Column:
