@@ -166,9 +166,12 @@ def value_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_multi_attributes(spark: SparkSession, tables_dir: str,
-                           prefixes: Mapping[str, str] = MULTI_ATTRIBUTE_PREFIXES) -> DataFrame:
+                           prefixes: Mapping[str, str] = MULTI_ATTRIBUTE_PREFIXES,
+                           output_dir: str | None = None) -> DataFrame:
     """The merge over any list of attributes, each with its own variable prefix."""
-    return M.merge_attributes(_models(_offers(spark, tables_dir), prefixes))
+    merged, _ = write_merge(_offers(spark, tables_dir), job_dir(spark, "merge_multi_attributes", output_dir),
+                            prefixes=prefixes)
+    return merged
 
 
 def merge_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def load_batch(spark: SparkSession, batch: int, lines: DataFrame, out: str, labe
     known = _committed_rows(spark, f"{out}/keys", batch - 1, KEY_TABLE_SCHEMA)
     new_keys = K.new_pairs_only(known, staged.where("is_record"), 0)
     new_keys.write.mode("overwrite").parquet(f"{out}/keys/batch={batch}")
-    keys = known.unionByName(spark.read.parquet(f"{out}/keys/batch={batch}"))
+    keys = known.unionByName(spark.read.schema(KEY_TABLE_SCHEMA).parquet(f"{out}/keys/batch={batch}"))
     offers_from_staged(staged, keys, columns).write.mode("overwrite").parquet(f"{out}/offers/batch={batch}")
     staged.where(~F.col("is_record")).select("line_no", "file", "line", "reason") \
         .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch}")

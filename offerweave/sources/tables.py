@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
     them and they survive the loss of any one machine.
     """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; use a fresh local folder.
+        root = tempfile.mkdtemp(prefix="offerweave-")
     if not root:
         raise RuntimeError(
             f"{OUTPUT_ROOT_CONF} is not set; set it to a folder that every executor can reach"
