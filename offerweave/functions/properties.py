@@ -32,6 +32,33 @@ def lookup_property(props: Column, key: str) -> Column:
     return first_object_with(props, key)[key]
 
 
+def first_value_map(props: Column) -> Column:
+    """Map from each label to its value in the first object holding it, in one pass over
+    the list. A JSON null value stays as a NULL map value, so presence is still known."""
+    empty = F.create_map().cast("map<string,string>")
+    return F.aggregate(
+        F.coalesce(props, F.array().cast("array<map<string,string>>")), empty,
+        lambda acc, m: F.map_concat(acc, F.map_filter(F.coalesce(m, empty), lambda k, v: ~F.map_contains_key(acc, k))),
+    )
+
+
+def resolve_from_maps(ids_first: Column, props_first: Column, label: str) -> Column:
+    """First-match raw value of ``/label`` from precomputed first-value maps."""
+    key = "/" + label
+    return F.when(F.map_contains_key(ids_first, F.lit(key)), F.element_at(ids_first, F.lit(key))) \
+        .otherwise(F.element_at(props_first, F.lit(key)))
+
+
+def null_from_maps(ids_first: Column, props_first: Column, label: str) -> Column:
+    """True when the first object holding ``/label`` stores JSON null."""
+    key = F.lit("/" + label)
+    return (
+        F.when(F.map_contains_key(ids_first, key), F.element_at(ids_first, key).isNull())
+        .when(F.map_contains_key(props_first, key), F.element_at(props_first, key).isNull())
+        .otherwise(F.lit(False))
+    )
+
+
 def property_source(identifiers: Column, properties: Column, label: str) -> Column:
     """'identifiers' or 'properties': the list the first match of ``/label`` comes from."""
     key = "/" + label

@@ -39,9 +39,9 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
     (BIGINT or NULL), identifiers, properties (lists of label-to-text maps), ids_ok and
     props_ok (the field is a list of objects).
     """
-    obj = lines.withColumn("__obj", J.parse_object(F.col("line")))
+    obj = spread(lines).withColumn("__obj", J.parse_object(F.col("line")))
     o = F.col("__obj")
-    return obj.select(
+    parsed = obj.select(
         *lines.columns,
         o.isNotNull().alias("is_object"),
         J.field_text(o, "url").alias("url_text"),
@@ -55,6 +55,23 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
         J.is_object_list(o, IDS).alias("ids_ok"),
         J.is_object_list(o, PROPS).alias("props_ok"),
     )
+    return parsed.withColumns({
+        "ids_first": P.first_value_map(F.col("identifiers")),
+        "props_first": P.first_value_map(F.col("properties")),
+    })
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over all cores when the scan gives fewer partitions than that.
+
+    A single gzip file, or a Parquet file with one row group, is read by one task;
+    parsing is the costly step, so it is worth one round-robin shuffle of the raw
+    lines. Inputs that already arrive in many splits are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def read_offers_v1(lines: DataFrame) -> DataFrame:
@@ -71,7 +88,7 @@ def read_offers_v1(lines: DataFrame) -> DataFrame:
 
 
 def _null_property(labels: Sequence[str]) -> Column:
-    checks = [P.resolves_to_null(F.col("identifiers"), F.col("properties"), lb) for lb in labels]
+    checks = [P.null_from_maps(F.col("ids_first"), F.col("props_first"), lb) for lb in labels]
     return F.greatest(*checks) if len(checks) > 1 else checks[0]
 
 
@@ -100,7 +117,8 @@ def classify_offer_lines(lines: DataFrame, labels: Sequence[str] = OFFER_PROPERT
 def offer_records(lines: DataFrame, labels: Sequence[str] = OFFER_PROPERTIES) -> DataFrame:
     """Records only: line_no, file, url, node_id, cluster_id, identifiers, properties."""
     c = classify_offer_lines(lines, labels).where("is_record")
-    return c.select("line_no", "file", "url", "node_id", "cluster_id", "identifiers", "properties")
+    return c.select("line_no", "file", "url", "node_id", "cluster_id", "identifiers", "properties",
+                    "ids_first", "props_first")
 
 
 def property_columns(labels: Sequence[str] = OFFER_PROPERTIES,
@@ -108,7 +126,7 @@ def property_columns(labels: Sequence[str] = OFFER_PROPERTIES,
     """One column per label: first match in identifiers, else properties, unwrapped."""
     names = list(columns or [property_column(lb) for lb in labels])
     return [
-        P.resolve_property(F.col("identifiers"), F.col("properties"), lb).alias(n)
+        P.unwrap_brackets(P.resolve_from_maps(F.col("ids_first"), F.col("props_first"), lb)).alias(n)
         for lb, n in zip(labels, names)
     ]
 

@@ -27,7 +27,8 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
     present_<field> flags for the ten fields; ``null_<field>`` for id, cluster_id and
     identifiers.
     """
-    obj = lines.withColumn("__obj", J.parse_object(F.col("line")))
+    from offerweave.sources.offers import spread
+    obj = spread(lines).withColumn("__obj", J.parse_object(F.col("line")))
     o = F.col("__obj")
     kv = F.from_json(J.strip_bom(F.col("line")), "keyValuePairs map<string,string>")["keyValuePairs"]
     cols: list[Column] = [
