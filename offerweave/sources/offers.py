@@ -68,6 +68,8 @@ def spread(lines: DataFrame) -> DataFrame:
     parsing is the costly step, so it is worth one round-robin shuffle of the raw
     lines. Inputs that already arrive in many splits are left as they are.
     """
+    if lines.isStreaming:
+        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
         return lines.repartition(cores)
