@@ -93,6 +93,14 @@ def attribute_model(offers: DataFrame, attr: str, prefix: str, key: str = "clust
     return AttributeModel(attr, prefix, values, cluster_info)
 
 
+def counts_from_values(values: DataFrame) -> DataFrame:
+    """The per-cluster table of an attribute model, rebuilt from its stored value rows."""
+    return values.groupBy("cluster_id").agg(
+        F.first("cnt").alias("cnt"), F.min("value_key").alias("first_key"),
+        F.first("varnum").alias("varnum"), F.first("var").alias("var"),
+    )
+
+
 def alternatives(model: AttributeModel) -> DataFrame:
     """Values of conflicting clusters with their label and definition text."""
     v = model.values.where(F.col("var").isNotNull())

@@ -43,7 +43,7 @@ def write_merge(offers: DataFrame, out_dir: str, prefixes: Mapping[str, str] = M
     models = []
     for m in _models(offers, prefixes):
         values = replace_table(m.values, f"{out_dir}/_model_{m.attr}/values")
-        counts = replace_table(m.counts, f"{out_dir}/_model_{m.attr}/counts")
+        counts = replace_table(M.counts_from_values(values), f"{out_dir}/_model_{m.attr}/counts")
         models.append(M.AttributeModel(m.attr, m.prefix, values, counts))
     merged = M.merge_attributes(models, rows_per_task=rows_per_task)
     if below is not None:
