@@ -105,7 +105,7 @@ def ingest_offers_v1(spark: SparkSession, tables_dir: str, limit: int | None = N
     """Load the nested-format corpus into key and offer tables; returns the offer table."""
     labels, columns = property_list(spark, tables_dir)
     lines = first_lines(_lines(spark, tables_dir), limit)
-    out = ingest_offers(spark, lines, job_dir(spark, "ingest_offers_v1", output_dir), labels, columns)
+    out = ingest_offers(spark, lines, job_dir(spark, "ingest_offers_v1", output_dir, tables_dir), labels, columns)
     return out["offers"]
 
 
@@ -233,7 +233,7 @@ def upsert_offer_keys(spark: SparkSession, tables_dir: str, output_dir: str | No
     """The existing key table plus the new pairs of the corpus as a batch; stored and returned."""
     keys = read_table(spark, tables_dir, "offer_keys")
     updated = K.upsert_keys(keys, _records(spark, tables_dir))
-    return replace_table(updated, f"{job_dir(spark, 'upsert_offer_keys', output_dir)}/keys")
+    return replace_table(updated, f"{job_dir(spark, 'upsert_offer_keys', output_dir, tables_dir)}/keys")
 
 
 def append_batch(spark: SparkSession, offers_path: str, keys_path: str, quarantine_path: str,
@@ -261,7 +261,7 @@ def append_offer_batch(spark: SparkSession, tables_dir: str, output_dir: str | N
     again from that copy, so the same batch is never appended twice.
     """
     labels, columns = property_list(spark, tables_dir)
-    out = job_dir(spark, "append_offer_batch", output_dir)
+    out = job_dir(spark, "append_offer_batch", output_dir, tables_dir)
     keys = replace_table(read_table(spark, tables_dir, "offer_keys"), f"{out}/keys")
     replace_table(read_table(spark, tables_dir, "loaded_offers").select(*OFFER_COLUMNS), f"{out}/offers")
     replace_table(spark.createDataFrame([], "line_no bigint, file string, line string, reason string"),
@@ -313,7 +313,7 @@ def merge_from_corpus(spark: SparkSession, tables_dir: str, output_dir: str | No
     """Raw corpus -> key, offer and quarantine tables -> uncertain table and dictionary."""
     from offerweave.plans.merge_jobs import write_merge
     labels, columns = property_list(spark, tables_dir)
-    out = job_dir(spark, "merge_from_corpus", output_dir)
+    out = job_dir(spark, "merge_from_corpus", output_dir, tables_dir)
     loaded = ingest_offers(spark, _lines(spark, tables_dir), out, labels, columns)
     merged, _ = write_merge(loaded["offers"], f"{out}/merge")
     return merged

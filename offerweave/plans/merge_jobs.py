@@ -57,7 +57,7 @@ def write_merge(offers: DataFrame, out_dir: str, prefixes: Mapping[str, str] = M
 def probabilistic_merge(spark: SparkSession, tables_dir: str, below: int | None = None,
                         output_dir: str | None = None) -> DataFrame:
     """Uncertain name and price table of the loaded offers, stored with its dictionary."""
-    merged, _ = write_merge(_offers(spark, tables_dir), job_dir(spark, "probabilistic_merge", output_dir),
+    merged, _ = write_merge(_offers(spark, tables_dir), job_dir(spark, "probabilistic_merge", output_dir, tables_dir),
                             below=below)
     return merged
 
@@ -65,7 +65,7 @@ def probabilistic_merge(spark: SparkSession, tables_dir: str, below: int | None
 def filter_clusters_below(spark: SparkSession, tables_dir: str, below: int = 1000,
                           output_dir: str | None = None) -> DataFrame:
     """Uncertain rows of clusters with id < ``below``; variables still span all clusters."""
-    merged, _ = write_merge(_offers(spark, tables_dir), job_dir(spark, "filter_clusters_below", output_dir),
+    merged, _ = write_merge(_offers(spark, tables_dir), job_dir(spark, "filter_clusters_below", output_dir, tables_dir),
                             below=below)
     return merged
 
@@ -169,7 +169,7 @@ def merge_multi_attributes(spark: SparkSession, tables_dir: str,
                            prefixes: Mapping[str, str] = MULTI_ATTRIBUTE_PREFIXES,
                            output_dir: str | None = None) -> DataFrame:
     """The merge over any list of attributes, each with its own variable prefix."""
-    merged, _ = write_merge(_offers(spark, tables_dir), job_dir(spark, "merge_multi_attributes", output_dir),
+    merged, _ = write_merge(_offers(spark, tables_dir), job_dir(spark, "merge_multi_attributes", output_dir, tables_dir),
                             prefixes=prefixes)
     return merged
 
@@ -183,7 +183,7 @@ def merge_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_uncertain_table(spark: SparkSession, tables_dir: str, name: str = "offers_uncertain",
                             output_dir: str | None = None) -> DataFrame:
     """Store the uncertain table as a snapshot named ``name``, with its dictionary beside it."""
-    base = job_dir(spark, "publish_uncertain_table", output_dir)
+    base = job_dir(spark, "publish_uncertain_table", output_dir, tables_dir)
     merged, dictionary = M.probabilistic_merge(_offers(spark, tables_dir))
     publish_snapshot(dictionary, f"{base}/{name}_dict", f"{name}_dict")
     return publish_snapshot(merged, f"{base}/{name}", name)

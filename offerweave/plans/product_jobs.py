@@ -47,7 +47,7 @@ def ingest_products(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict
 
 def ingest_products_v2(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the product corpus; returns the stored product table."""
-    out = ingest_products(spark, _lines(spark, tables_dir), job_dir(spark, "ingest_products_v2", output_dir))
+    out = ingest_products(spark, _lines(spark, tables_dir), job_dir(spark, "ingest_products_v2", output_dir, tables_dir))
     return out["products"]
 
 
@@ -185,7 +185,7 @@ def merge_products_v2(spark: SparkSession, tables_dir: str, output_dir: str | No
     instead of parsing the corpus once per attribute.
     """
     from offerweave.plans.merge_jobs import write_merge
-    out = job_dir(spark, "merge_products_v2", output_dir)
+    out = job_dir(spark, "merge_products_v2", output_dir, tables_dir)
     products = ingest_products(spark, _lines(spark, tables_dir), out)["products"]
     merged, _ = write_merge(products.select("cluster_id", *PRODUCT_MERGE_PREFIXES), f"{out}/merge",
                             prefixes=PRODUCT_MERGE_PREFIXES, dictionary_name="product_dict")

@@ -166,7 +166,7 @@ def export_offers_jdbc(spark: SparkSession, tables_dir: str, url: str | None = N
     from offerweave.sources.sinks import read_jdbc, write_jdbc
     from offerweave.sources.tables import job_dir
     if url is None:
-        url = f"jdbc:derby:{job_dir(spark, 'export_offers_jdbc')}/derby;create=true"
+        url = f"jdbc:derby:{job_dir(spark, 'export_offers_jdbc', None, tables_dir)}/derby;create=true"
     offers = _offers(spark, tables_dir).select(*OFFER_COLUMNS)
     write_jdbc(offers, url, table, properties)
     return read_jdbc(spark, url, table, properties)

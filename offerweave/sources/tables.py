@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -34,14 +35,17 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
-    """Output folder of a job: ``output_dir`` if given, else ``<shared dir>/offerweave/<job>``.
+def job_dir(spark: SparkSession, job: str, output_dir: str | None = None, inputs: str | None = None) -> str:
+    """Output folder of a job: ``output_dir`` if given, else
+    ``<shared dir>/offerweave/<job>/<digest of the input folder>``.
 
-    A rerun of the same job writes to the same folder and so replaces its output.
+    A rerun of the same job on the same inputs writes to the same folder and so
+    replaces its output; runs on different inputs do not overwrite each other.
     """
     if output_dir:
         return output_dir.rstrip("/")
-    return f"{shared_dir(spark)}/offerweave/{job}"
+    scope = hashlib.sha1((inputs or "").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/offerweave/{job}/{scope}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
