@@ -42,13 +42,14 @@ def connected_components(edges: DataFrame, vertices: DataFrame, checkpoint: bool
         neighbour = both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst") \
             .groupBy("src").agg(F.min("nl").alias("nl"))
         step = labels.join(neighbour.withColumnRenamed("src", "id"), "id", "left") \
-            .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left") \
-            .select(F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+            .select("id", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
+        jumped = step.alias("a").join(step.select("id", "label").alias("b"), F.col("a.label") == F.col("b.id"), "left") \
+            .select(F.col("a.id").alias("id"), F.col("a.old").alias("old"),
+                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
         if checkpoint:
             jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        # The old label travels with each row, so the change test needs no extra join.
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("id", "label")
         if changed == 0:
             return labels
