@@ -10,7 +10,6 @@ becomes one ``CASE WHEN`` expression that anyone can read and edit.
 from __future__ import annotations
 
 import math
-import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +25,8 @@ FEATURES = ("n_words", "mean_word_chars", "symbols_per_word", "marks_per_word",
 
 
 def _count(text: Column, characters: str) -> Column:
-    return (F.char_length(text) - F.char_length(F.translate(text, characters, ""))).cast("long")
+    """How many of the ``characters`` (the inside of a regular expression's class) a text has."""
+    return F.char_length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -62,13 +62,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         .withColumn("__words", words(text))
         .withColumn("__lines", F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(SPACES)) != ""))
         .withColumn("n_words", F.size("__words").cast("long"))
-        .withColumn("word_chars", F.char_length(F.translate(text, SPACES, "")).cast("long"))
+        .withColumn("word_chars", F.char_length(F.array_join("__words", "")).cast("long"))
         .withColumn("n_symbols", _count(text, SYMBOLS))
         .withColumn("__lines_n", F.size("__lines"))
         .withColumn("n_dup_lines", (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"))
         .withColumn("__marks", _count(text, "!?"))
-        .withColumn("__capitals", _count(text, string.ascii_uppercase))
-        .withColumn("__digits", _count(text, string.digits))
+        .withColumn("__capitals", _count(text, "A-Z"))
+        .withColumn("__digits", _count(text, "0-9"))
         .withColumn("__hashes", F.transform("__words", lambda w: F.xxhash64(w)))
         .withColumn("__distinct", F.size(F.array_distinct("__hashes")))
         .drop("__text", "__words", "__lines")
