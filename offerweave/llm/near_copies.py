@@ -31,6 +31,7 @@ from offerweave.llm.common import ascii_lower, stored
 from offerweave.sources.tables import read_table
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
+MASK = (1 << 64) - 1
 RATIO = 1.4  # between the sizes at the ends of a size class
 LEVELS = 4
 MAX_REGION = 20_000
@@ -92,13 +93,13 @@ def signatures(shingles: np.ndarray, similarity: float, level: int) -> np.ndarra
     for size_class in range(_size_class(size), _size_class(max(size, int(size / similarity + 1e-9))) + 1):
         n, spare = _buckets(size_class, similarity)
         for deal in range(5):
-            seed = np.uint64((level * 8 + deal) * 1_000_003 + size_class + 1)
-            mixed = _mix(shingles + seed * np.uint64(0x9E3779B97F4A7C15))
+            seed = ((level * 8 + deal) * 1_000_003 + size_class + 1) * 0x9E3779B97F4A7C15
+            mixed = _mix(shingles + np.uint64(seed & MASK))
             at = (mixed >> np.uint64(20)) % np.uint64(n)
             sums = np.zeros(n, np.uint64)
             np.add.at(sums, at.astype(np.int64), _mix(mixed))
             full = np.flatnonzero(np.bincount(at.astype(np.int64), minlength=n))
-            out.append(_mix(sums[full] + _mix(full.astype(np.uint64) + seed * np.uint64(1 << 20))))
+            out.append(_mix(sums[full] + _mix(full.astype(np.uint64) + np.uint64(seed >> 7 & MASK))))
             if n - len(full) <= spare:
                 break
         else:

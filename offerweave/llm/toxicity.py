@@ -128,18 +128,22 @@ def learn_terms(labelled: DataFrame, shortest: int = 4, longest: int = 12, max_t
     return chosen
 
 
-def count_hits(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Replace ``text`` by the counts of its lexicon hits and the terms found."""
+def count_hits(docs: DataFrame, lexicon: Lexicon, with_text: bool = False) -> DataFrame:
+    """Add the counts of the lexicon's hits in ``text`` and the terms found.
+
+    The text itself stays only ``with_text``. Columns named like the results are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most max_terms terms
-    kept = [c for c in docs.columns if c != "text"]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"] + [_COUNTS])
+    fields = [f for f in docs.schema if f.name not in (*HITS, "terms") and (with_text or f.name != "text")]
+    kept = [f.name for f in fields]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + [_COUNTS])
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = pd.DataFrame([shared.value.hits(t) for t in rows["text"]], columns=[*HITS, "terms"])
             yield pd.concat([rows[kept].reset_index(drop=True), found], axis=1)
 
-    return docs.select(*kept, "text").mapInPandas(find, schema)
+    return docs.select(*dict.fromkeys([*kept, "text"])).mapInPandas(find, schema)
 
 
 @dataclass
@@ -150,15 +154,15 @@ class ToxicityModel:
     intercept: float
     weights: tuple[float, ...]
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``score`` (0 to 1), the hit counts and ``terms``.
+    def score(self, docs: DataFrame, with_text: bool = False) -> DataFrame:
+        """Add ``score`` (0 to 1), the hit counts and ``terms``; ``text`` stays only ``with_text``.
 
         Null and empty texts have no hits and get the score of harmless text.
         """
         logit = F.lit(self.intercept)
         for name, weight in zip(HITS, self.weights):
             logit = logit + weight * F.log1p(F.col(name))
-        return count_hits(docs, self.lexicon).withColumn("score", 1 / (1 + F.exp(-logit)))
+        return count_hits(docs, self.lexicon, with_text).withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000) -> ToxicityModel:
