@@ -94,7 +94,7 @@ def integer_id(v: Column, name: str) -> Column:
     text = F.try_variant_get(v, field_path(name), "string")
     return (
         F.when(t == INTEGER_TYPE, F.try_variant_get(v, field_path(name), "bigint"))
-        .when((t == STRING_TYPE) & text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+        .when((t == STRING_TYPE) & text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
     )
 
 

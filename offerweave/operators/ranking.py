@@ -4,8 +4,9 @@
 task, and a window partitioned by a hot key does the same for that key. Both are
 avoided here. Rows are range-partitioned on the order columns (Spark samples the
 data to pick the bounds, so one hot cluster spreads over many partitions), sorted
-inside each partition, and numbered locally. A table with one row per Spark
-partition then gives each partition its starting offset; it holds at most
+inside each partition, and numbered locally. These rows are stored, because Spark may
+sample other bounds each time it makes them. A table with one row per partition, counted
+on the stored rows, then gives each partition its starting offset; it holds at most
 ``spark.sql.shuffle.partitions`` rows, so broadcasting it is bounded.
 
 The order must be total (unique on the order columns), which keeps the numbers
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerweave.sources.tables import run_dir
+
 _PARTITION = "__rank_pid"
 _LOCAL = "__rank_local"
 _OFFSET = "__rank_offset"
@@ -46,6 +49,9 @@ def global_row_number(df: DataFrame, order_by: Sequence[str | Column], name: str
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PARTITION).cast("long"), _ROW_BITS),
         )
     )
+    path = run_dir(spark, "numbered")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     # One row per non-empty partition: bounded by the partition count.
     sizes = ranged.groupBy(_PARTITION).agg(F.count(F.lit(1)).alias("__rank_rows"))
     offsets = sizes.select(

@@ -32,11 +32,12 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def plan_batches(spark: SparkSession, lines: DataFrame, out: str, batches: int) -> list[tuple[int, int, int]]:
-    """Line_no ranges ``(batch, low, high]`` of the load, fixed at the first run and reused
-    on restart. Bounds are approximate quantiles of line_no; any increasing bounds work."""
-    plan = _read(spark, f"{out}/_plan", PLAN_SCHEMA).orderBy("batch").collect()
+    """Line_no ranges ``(batch, low, high]`` of the load. Ranges once stored are reused on restart;
+    lines after the last of them, which came in since, get ranges of their own.
+    Bounds are approximate quantiles of line_no; any increasing bounds work."""
+    plan = [tuple(r) for r in _read(spark, f"{out}/_plan", PLAN_SCHEMA).orderBy("batch").collect()]
     if plan:
-        return [(r["batch"], r["low"], r["high"]) for r in plan]
+        lines = lines.where(F.col("line_no") > plan[-1][2])
     stats = lines.agg(
         F.min("line_no").alias("lo"), F.max("line_no").alias("hi"),
         F.percentile_approx("line_no", [i / batches for i in range(1, batches)], 10_000).alias("q"),
@@ -46,9 +47,10 @@ def plan_batches(spark: SparkSession, lines: DataFrame, out: str, batches: int)
     else:
         inner = sorted({int(q) for q in (stats["q"] or [])})
         bounds = [int(stats["lo"]) - 1] + [b for b in inner if stats["lo"] <= b < stats["hi"]] + [int(stats["hi"])]
-    rows = [(i, bounds[i], bounds[i + 1]) for i in range(len(bounds) - 1)]
-    spark.createDataFrame(rows, PLAN_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/_plan")
-    return rows
+    rows = [(len(plan) + i, bounds[i], bounds[i + 1]) for i in range(len(bounds) - 1)]
+    if rows:
+        spark.createDataFrame(rows, PLAN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/_plan")
+    return plan + rows
 
 
 def committed_batch(spark: SparkSession, out: str) -> int:
