@@ -34,6 +34,7 @@ from offerweave.sources.tables import read_table
 WORD = re.compile("[^\x20\x09-\x0d]+")
 START = "▁"
 LOG10 = math.log(10)
+SHORT = 25
 
 
 def piece_weights(model: bytes) -> dict[str, float]:
@@ -56,6 +57,8 @@ class Lattice:
     def __init__(self, weights: dict[str, float]) -> None:
         self.weights = weights
         self.longest = max(map(len, weights))
+        self.chances = {piece: math.exp(weight) for piece, weight in weights.items()}
+        self.before, self.chance = "", [1.0]
         self.bytes = [weights[f"<0x{b:02X}>"] for b in range(256)]
 
     def edges(self, text: str) -> Iterator[tuple[int, int, str | None, float]]:
@@ -71,8 +74,29 @@ class Lattice:
                     yield i, j, text[i:j], weight
 
     def log_probability(self, word: str) -> float:
-        """Natural log of the word's probability over all segmentations."""
+        """Natural log of the word's probability over all segmentations.
+
+        Short words need no logarithms on the way: their products stay far from the smallest number.
+        """
         text = START + word
+        if len(text) <= SHORT:
+            get, n, longest, before = self.chances.get, len(text), self.longest, self.before
+            same = 0
+            while same < n and same < len(before) and text[same] == before[same]:
+                same += 1
+            # What two words begin with is summed once; sorted words gain most.
+            chance = self.chance[:same + 1]
+            for j in range(same + 1, n + 1):
+                total = 0.0
+                if text[j - 1] not in self.chances:
+                    total = chance[-1] * math.exp(sum(self.bytes[b] for b in text[j - 1].encode("utf-8", "replace")))
+                for i in range(max(0, j - longest), j):
+                    if piece := get(text[i:j]):
+                        total += chance[i] * piece
+                chance.append(total)
+            self.before, self.chance = text, chance
+            if chance[n] > 1e-290:
+                return math.log(chance[n])
         forward = [0.0] + [-math.inf] * len(text)
         for i, j, _, weight in self.edges(text):
             forward[j] = _log_add(forward[j], forward[i] + weight)
@@ -81,6 +105,8 @@ class Lattice:
     def expected_counts(self, word: str, into: dict[str, float]) -> None:
         """Add how often each piece is expected in ``word``."""
         text = START + word
+        if len(text) <= SHORT and self._short_counts(text, into):
+            return
         edges = list(self.edges(text))
         forward = [0.0] + [-math.inf] * len(text)
         for i, j, _, weight in edges:
@@ -97,6 +123,27 @@ class Lattice:
                     into[f"<0x{b:02X}>"] += share
 
 
+    def _short_counts(self, text: str, into: dict[str, float]) -> bool:
+        """The same without logarithms; False if a character has no piece or the product is too small."""
+        get, n, longest = self.chances.get, len(text), self.longest
+        forward, backward, edges = [1.0] + [0.0] * n, [0.0] * n + [1.0], []
+        for i in range(n):
+            if text[i] not in self.chances:
+                return False
+            here = forward[i]
+            for j in range(i + 1, min(n, i + longest) + 1):
+                if chance := get(piece := text[i:j]):
+                    forward[j] += here * chance
+                    edges.append((i, j, piece, chance))
+        if forward[n] < 1e-290:
+            return False
+        for i, j, piece, chance in reversed(edges):
+            through = chance * backward[j]
+            backward[i] += through
+            into[piece] += forward[i] * through / forward[n]
+        return True
+
+
 def _log_add(a: float, b: float) -> float:
     if a < b:
         a, b = b, a
@@ -166,14 +213,15 @@ def score_texts(docs: DataFrame, model: bytes, head_share: float = 1e-6, rounds:
     Rows that repeat both id and text come back once.
 
     Words above ``head_share`` of all tokens, at most ``1 / head_share`` of them, are broadcast;
-    piece weights are fitted on them in ``rounds`` passes, then on all words in one.
+    piece weights are fitted on them in ``rounds`` passes, and then in one on the words that training
+    has seen once, which are most like those it has not seen.
     """
     spark = docs.sparkSession
     per_kind = docs.groupBy("kind").agg(F.count(F.when(F.col("train"), 1)).alias("texts")).filter("texts > 0")
     train_texts = per_kind.agg(F.coalesce(F.sum("texts"), F.lit(0))).first()[0]
     largest = per_kind.orderBy(F.desc("texts"), "kind").limit(max_kinds).collect() or [(None, 0)]
     kinds, ends = [row[0] for row in largest], np.array([row[1] for row in largest], float)
-    words = stored(word_counts(docs, kinds), "word_counts")
+    words = stored(word_counts(docs, kinds).sortWithinPartitions("word"), "word_counts")
 
     # Tokens and distinct words of all training texts, then of each kind.
     every = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -191,7 +239,7 @@ def score_texts(docs: DataFrame, model: bytes, head_share: float = 1e-6, rounds:
 
     frequent = F.col("n") > head_share * every
     weights = fit_weights(words.filter(frequent & (F.col("seen") > 0)), [piece_weights(model)] * len(kinds), rounds)
-    weights = fit_weights(words.filter("seen > 0"), weights, 1)
+    weights = fit_weights(words.filter("seen = 1"), weights, 1)
     shared = spark.sparkContext.broadcast(weights)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
