@@ -132,10 +132,9 @@ def style_tree(pages: DataFrame, threshold: float = 0.6, min_pages: int = 30) ->
                 out += [(host, path, " ".join(texts)) for path, texts in content.items()]
             yield pd.DataFrame(out, columns=["host", "path", "content"])
 
-    seen = (
+    seen = stored(
         pages.select("host", "html").mapInPandas(nodes, "host string, path string, content string")
-        .groupBy("host", "path", F.xxhash64("content").alias("content")).count()
-    )
+        .groupBy("host", "path", F.xxhash64("content").alias("content")).count(), "page_nodes")
     everywhere = seen.groupBy("path", "content").agg(F.sum("count").alias("count")).select(
         F.lit(None).cast("string").alias("host"), "path", "content", "count")
     n = F.sum("count")
