@@ -160,7 +160,7 @@ def word_counts(docs: DataFrame, kinds: list) -> DataFrame:
             counts = defaultdict(Counter)
             for text, train, kind in zip(rows["text"], rows["train"], rows["kind"]):
                 counts[place.get(kind, -1) if train else -2].update(WORD.findall(text or ""))
-            for at, found in counts.items():
+            for at, found in filter(lambda kind: kind[1], counts.items()):
                 yield pd.DataFrame({"word": list(found), "at": at, "n": list(found.values())})
 
     rows = docs.select(ascii_lower(F.col("text")).alias("text"), "train", "kind")
@@ -184,7 +184,8 @@ def fit_weights(words: DataFrame, weights: list[dict[str, float]], rounds: int)
                     if seen:
                         lattice.expected_counts(word, counts)
         for kind, (_, counts) in enumerate(lattices):
-            yield pd.DataFrame({"kind": kind, "piece": list(counts), "n": list(counts.values())})
+            if counts:
+                yield pd.DataFrame({"kind": kind, "piece": list(counts), "n": list(counts.values())})
 
     for _ in range(rounds):
         shared = words.sparkSession.sparkContext.broadcast(weights)

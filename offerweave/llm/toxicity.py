@@ -104,7 +104,7 @@ def learn_terms(labelled: DataFrame, shortest: int = 4, longest: int = 12, max_t
             for text, toxic in zip(rows["text"], rows["toxic"]):
                 words = {w.strip(EDGE_MARKS)[:longest] for w in (text or "").lower().split()}
                 counts[toxic].update({w[:n] for w in words for n in range(shortest, len(w) + 1)})
-            for toxic, found in counts.items():
+            for toxic, found in filter(lambda kind: kind[1], counts.items()):
                 yield pd.DataFrame({"term": list(found), "toxic": toxic, "n": list(found.values())})
 
     totals = dict(labelled.groupBy("toxic").count().collect())
