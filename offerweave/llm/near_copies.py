@@ -9,8 +9,9 @@ first document of each region, in a random order, is its pivot. Documents within
 radius stay with it, as the boundary that the triangle inequality asks for; documents beyond
 the radius join again with other buckets and pivots if the region has any that lie farther out.
 
-Distances to pivots settle most links. Only groups that they leave in several parts are
-compared inside, one group or pair of blocks of a group at a time. Documents with equal
+Distances to pivots settle most links. Parts of a region that only its boundary holds together
+are compared with each other if they share one of their documents' rarest shingles; documents
+that differ in all but a common passage do not. Documents with equal
 shingle sets count as one until the end. No pairs are formed between documents of a region.
 """
 
@@ -34,7 +35,8 @@ WORD = re.compile("[^\x20\x09-\x0d]+")
 MASK = (1 << 64) - 1
 RATIO = 1.4  # between the sizes at the ends of a size class
 LEVELS = 4
-MAX_REGION = 20_000
+COMMON = 50_000
+MAX_SHINGLES = 4_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -131,38 +133,63 @@ def components(edges: DataFrame) -> DataFrame:
     return out.unionByName(out.select(F.col("component").alias("id"), "component").distinct())
 
 
-def _alike(both: np.ndarray, sizes: np.ndarray | int, size: int, percent: int) -> np.ndarray:
-    return 100 * both >= percent * (sizes + size - both)
+def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its shingles a set shares at least with a set like it."""
+    return -(-percent * sizes // 100)
 
 
-def _parts(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Number of the connected part of each set, two sets being linked if they are alike."""
+def _prefix(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles of which two sets that are alike have one in common, with few ``common`` ones.
+
+    Whatever order all sets agree on, two such sets meet in its first part, since neither can
+    miss more shingles than that part has. Common shingles come last in this order.
+    """
+    at = np.searchsorted(common, shingles)
+    last = common[np.minimum(at, len(common) - 1)] == shingles if len(common) else np.zeros(len(shingles), bool)
+    size = np.array(len(shingles))
+    return np.concatenate([shingles[~last], shingles[last]])[:int(size - _needed(size, percent)) + 1]
+
+
+def _joined(sets: list[np.ndarray], label: np.ndarray, percent: int) -> np.ndarray:
+    """``label`` after joining the labels of sets that are alike; ``sets`` come by ascending size.
+
+    A set is compared with larger sets of other labels that share one of its rarest shingles.
+    """
+    label = label.copy()
     sizes = np.array([len(s) for s in sets])
-    part = np.full(len(sets), -1)
-    left = np.arange(len(sets))
     flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    queue: list[int] = []
-    while len(left):
-        if queue:
-            at = queue.pop()
-        else:
-            at, left = left[0], left[1:]
-            part[at] = at
-            keep = part[owner] < 0
-            flat, owner = flat[keep], owner[keep]
-        if not len(left):
-            break
-        place = np.searchsorted(sets[at], flat)
-        hit = sets[at][np.minimum(place, sizes[at] - 1)] == flat
-        both = np.bincount(owner[hit], minlength=len(sets))[left]
-        near = _alike(both, sizes[left], sizes[at], percent)
-        if near.any():
-            part[left[near]] = part[at]
-            queue += left[near].tolist()
-            left = left[~near]
-            keep = part[owner] < 0
-            flat, owner = flat[keep], owner[keep]
-    return part
+    _, code, count = np.unique(flat, return_inverse=True, return_counts=True)
+    code = code[np.lexsort((code, count[code], owner))]
+    rest = sizes[owner] - np.arange(len(flat)) + np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = np.flatnonzero(rest >= _needed(sizes, percent)[owner])
+    order = rare[np.lexsort((owner[rare], code[rare]))]
+    code, owner, rest = code[order], owner[order], rest[order]
+    end = np.searchsorted(code, code, side="right")
+    # Where a larger set can still share enough, and the shingle occurs in another part too.
+    starts = np.flatnonzero(np.diff(code, prepend=-1))
+    several = np.minimum.reduceat(label[owner], starts) != np.maximum.reduceat(label[owner], starts)
+    useful = np.repeat(several, np.diff(starts, append=len(code))) & ((100 + percent) * rest >= 2 * percent * sizes[owner])
+    for i, entries in _runs(owner, np.flatnonzero(useful)):
+        later = []
+        for j in entries:
+            others = owner[j + 1:end[j]]
+            # From their first common shingle on, both sets must have enough left to share.
+            enough = (100 + percent) * np.minimum(rest[j], rest[j + 1:end[j]]) >= percent * (sizes[i] + sizes[others])
+            later.append(others[enough & (label[others] != label[i])])
+        for other in np.unique(np.concatenate(later)):
+            if label[other] != label[i]:
+                both = len(np.intersect1d(sets[i], sets[other], assume_unique=True))
+                if 100 * both >= percent * (sizes[i] + sizes[other] - both):
+                    label[label == label[other]] = label[i]
+    return label
+
+
+def _runs(owner: np.ndarray, entries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """``entries`` grouped by their owner."""
+    entries = entries[np.argsort(owner[entries], kind="stable")]
+    if len(entries):
+        for run in np.split(entries, np.flatnonzero(np.diff(owner[entries])) + 1):
+            yield int(owner[run[0]]), run
 
 
 def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -242,24 +269,40 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
     for end in ("a", "b"):
         parts = parts.join(linked.select(F.col("id").alias(end), F.col("component").alias(f"{end}_part")), end, "left").withColumn(
             end, F.coalesce(f"{end}_part", end)).drop(f"{end}_part")
-    loose = stored(components(parts), "loose").select(F.col("id").alias("part"), F.col("component").alias("region"))
-    members = sets.select("doc_id", "shingles").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", "shingles", F.coalesce("component", "doc_id").alias("part")).join(loose, "part")
-    sizes = members.groupBy("region").agg(F.ceil(2 * F.count("*") / MAX_REGION).alias("blocks"))
-    # A region of more than MAX_REGION documents is compared by pairs of blocks, so that any two documents meet.
+    loose = parts.filter("a != b").select(F.explode(F.array("a", "b")).alias("part")).distinct()
+    members = stored(
+        sets.select("doc_id", "shingles").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .select("doc_id", "shingles", F.coalesce("component", "doc_id").alias("part")).join(loose, "part", "left_semi"), "members")
+    # At most COMMON shingles can each make up that fraction of all.
+    total = members.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    common = np.sort(np.array([r[0] for r in members.select(F.explode("shingles").alias("s")).groupBy("s").count().filter(
+        F.col("count") > max(1, total / COMMON)).select("s").collect()], np.int64))
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = [_prefix(np.sort(np.asarray(s, np.int64)), common, similarity) for s in rows["shingles"]]
+            yield pd.DataFrame({"part": np.repeat(rows["part"].to_numpy(), [len(f) for f in found]),
+                                "shingle": np.concatenate(found) if found else np.empty(0, np.int64)})
+
+    shared = stored(members.mapInPandas(rare, "part long, shingle long").distinct(), "rare_shingles")
+    hubs = shared.groupBy("shingle").agg(F.min("part").alias("hub"), F.max("part").alias("other")).filter("hub != other")
+    regions = stored(components(shared.join(hubs, "shingle").select(F.col("part").alias("a"), F.col("hub").alias("b"))), "loose")
+    open_members = members.join(regions.select(F.col("id").alias("part"), F.col("component").alias("region")), "part")
+    sizes = open_members.groupBy("region").agg(F.ceil(2 * F.sum(F.size("shingles")) / MAX_SHINGLES).alias("blocks"))
+    # A region of more than MAX_SHINGLES is compared by pairs of blocks, so that any two documents meet.
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    dealt = members.join(sizes, "region").withColumn("block", block).withColumn("pair", F.explode(F.when(
+    dealt = open_members.join(sizes, "region").withColumn("block", block).withColumn("pair", F.explode(F.when(
         F.col("blocks") <= 2, F.array(F.lit(0).cast("long"))).otherwise(F.transform(
             F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
             lambda i: F.least(i, F.col("block")) * F.col("blocks") + F.greatest(i, F.col("block"))))))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id")
-        part = _parts([np.asarray(s, np.int64).view(np.uint64) for s in rows["shingles"]], similarity)
-        ids = rows["doc_id"].to_numpy()
-        return pd.DataFrame({"a": ids, "b": ids[part]})
+        rows = rows.assign(n=rows["shingles"].str.len()).sort_values(["n", "doc_id"])
+        parts, label = np.unique(rows["part"].to_numpy(), return_inverse=True)
+        joined = _joined([np.sort(np.asarray(s, np.int64)) for s in rows["shingles"]], label, similarity)
+        return pd.DataFrame({"a": parts[label], "b": parts[joined]}).drop_duplicates()
 
-    inside = dealt.select("region", "pair", "doc_id", "shingles").groupBy("region", "pair").applyInPandas(compare, "a long, b long")
+    inside = dealt.select("region", "pair", "doc_id", "part", "shingles").groupBy("region", "pair").applyInPandas(compare, "a long, b long")
     links = linked.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(inside)
     # An id with several texts joins their groups.
     same = signed.filter("n_shingles > 0").join(copies.filter("n > 1"), "print").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))

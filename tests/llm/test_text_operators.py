@@ -131,8 +131,12 @@ def test_packing_holds_every_token_once(docs, no_docs):
     assert packing.pack(empty).count() == 0
 
 
-def test_near_copy_groups_match_all_pairs(spark, no_docs):
+@pytest.mark.parametrize("similarity", [80, 90])
+def test_near_copy_groups_match_all_pairs(spark, no_docs, similarity):
     rng, rows = random.Random(7), []
+    shared = prose(5, 80)
+    for own in range(60):  # one passage in all, with more and more words of their own
+        rows.append(shared + " " + " ".join(f"own{own // 3}x{i}" for i in range(own % 30)))
     for base in range(12):
         words = prose(base + 50, rng.choice([3, 12, 60, 200])).split()
         for _ in range(6):
@@ -143,10 +147,10 @@ def test_near_copy_groups_match_all_pairs(spark, no_docs):
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= similarity * len(a | b) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    found = near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), 90, 3)
+    found = near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), similarity, 3)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {
         i: (len(sets[i]), group[i]) for i in range(len(rows))}
     assert near_copies.near_copy_groups(no_docs).count() == 0
