@@ -8,17 +8,22 @@ the only element of ``[line]`` and the only value of ``{"k":line}``. Trailing
 text that starts with ``]`` passes the first check and fails the second; text
 that starts with ``}`` does the opposite; anything else fails the first.
 
-Field values are read from the parsed VARIANT, which keeps JSON types, so a
-string ``"10"`` is told from a number ``10`` and an absent field from a null one.
+Field types are read from the parsed VARIANT, so a string ``"10"`` is told from a
+number ``10`` and an absent field from a null one. A VARIANT stores ``1.50`` as 1.5;
+texts therefore come from a second one, parsed from the line with its numbers quoted.
+Of a repeated key the last value counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BOM = "﻿"
 
+# From the end of the last match: strings and other text up to the next number, and that number.
+NEXT_NUMBER = r'(?s)\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
 # JSON types as reported by schema_of_variant.
 STRING_TYPE = "STRING"
 INTEGER_TYPE = "BIGINT"
@@ -44,10 +49,16 @@ def is_json_object_text(text: Column) -> Column:
 
 def parse_object(line: Column) -> Column:
     """VARIANT of the line's JSON object, or NULL when the line is not exactly one object."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = strip_bom(line)
     return F.when(is_json_object_text(text), F.try_parse_json(text))
 
 
+def quote_numbers(line: Column) -> Column:
+    """The line without byte order mark and with every JSON number turned into a string."""
+    return F.regexp_replace(strip_bom(line), F.lit(NEXT_NUMBER), F.lit('$1"$2"'))
+
+
 def field_path(name: str) -> str:
     """JSON path of a top-level field; names with dots are bracket-quoted."""
     if name.replace("_", "").isalnum():
@@ -74,10 +85,13 @@ def is_json_number(type_name: Column) -> Column:
     return (type_name == INTEGER_TYPE) | type_name.startswith("DECIMAL") | (type_name == "DOUBLE")
 
 
-def field_text(v: Column, name: str) -> Column:
-    """Text of a string or number field; NULL when absent, null, or of another type."""
+def field_text(v: Column, texts: Column, name: str) -> Column:
+    """Text of a string or number field; NULL when absent, null, or of another type.
+
+    ``texts`` is the VARIANT of the line with quoted numbers.
+    """
     t = field_type(v, name)
-    return F.when((t == STRING_TYPE) | is_json_number(t), F.try_variant_get(v, field_path(name), "string"))
+    return F.when((t == STRING_TYPE) | is_json_number(t), F.try_variant_get(texts, field_path(name), "string"))
 
 
 def string_field(v: Column, name: str) -> Column:
@@ -98,10 +112,10 @@ def integer_id(v: Column, name: str) -> Column:
     )
 
 
-def object_list(v: Column, name: str) -> Column:
+def object_list(texts: Column, name: str) -> Column:
     """A list of objects as ``array<map<string,string>>``: string values as is, numbers as
     their JSON text, JSON null as NULL. NULL when the field is absent or not a list."""
-    return F.try_variant_get(v, field_path(name), "array<map<string,string>>")
+    return F.try_variant_get(texts, field_path(name), "array<map<string,string>>")
 
 
 def is_object_list(v: Column, name: str) -> Column:

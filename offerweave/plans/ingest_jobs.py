@@ -18,6 +18,7 @@ from offerweave.operators import keys as K
 from offerweave.operators.ranking import global_row_number
 from offerweave.schemas import KEY_TABLE_SCHEMA, OFFER_COLUMNS, OFFER_PROPERTIES, property_column
 from offerweave.sources import offers as O
+from offerweave.sources.corpus import read_corpus
 from offerweave.sources.sinks import append_table, read_or_empty, replace_table
 from offerweave.sources.tables import job_dir, read_table
 
@@ -109,6 +110,19 @@ def ingest_offers_v1(spark: SparkSession, tables_dir: str, limit: int | None = N
     return out["offers"]
 
 
+def ingest_offer_files(spark: SparkSession, paths: str | list[str], output_dir: str | None = None,
+                       limit: int | None = None, properties: Sequence[str] = OFFER_PROPERTIES) -> DataFrame:
+    """Load plain or gzip JSON-lines files of offers; returns the stored offer table.
+
+    Lines count from 1 over all files in path order, and a key is the first line of its pair.
+    Keys, quarantined lines and a report of line counts are stored beside the offers; a rerun
+    replaces them all.
+    """
+    out = job_dir(spark, "ingest_offer_files", output_dir, str(paths))
+    lines = first_lines(read_corpus(spark, paths), limit)
+    return ingest_offers(spark, lines, out, properties, [property_column(p) for p in properties])["offers"]
+
+
 def read_offers_v1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records of every line that is one JSON object."""
     return O.read_offers_v1(_lines(spark, tables_dir))

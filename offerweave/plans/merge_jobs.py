@@ -116,6 +116,15 @@ def annotate_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union([M.annotated_values(m) for m in _models(_offers(spark, tables_dir))])
 
 
+def merge_dictionary_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One definition text per variable, its alternatives in order; bounded by a cluster's values."""
+    texts = F.transform(F.sort_array(F.collect_list(F.struct("alt", "altdef"))), lambda e: e["altdef"])
+    return _union([
+        M.alternatives(m).groupBy("attr", "var").agg(F.array_join(texts, ";").alias("vardef"))
+        for m in _models(_offers(spark, tables_dir))
+    ])
+
+
 def dictionary_string(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each merged attribute's alternatives as one definition text, ordered by varnum, alt.
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerweave.operators import identifiers as ID
-from offerweave.plans.ingest_jobs import line_cutoff
+from offerweave.plans.ingest_jobs import first_lines, line_cutoff
 from offerweave.sources import products as P
+from offerweave.sources.corpus import read_corpus
 from offerweave.sources.sinks import replace_table
 from offerweave.sources.tables import job_dir, read_table
 
@@ -18,17 +19,10 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "product_lines")
 
 
-def loaded_records(lines: DataFrame) -> DataFrame:
-    """Classified lines with ``is_loaded``: valid and the first line of its id."""
-    c = P.classify_product_lines(lines)
-    valid = P.first_per_id(c.where("is_valid")).select("line_no", "is_first")
-    return c.join(valid, "line_no", "left").withColumn("is_loaded", F.coalesce("is_first", F.lit(False)))
-
-
 def ingest_products(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Load product lines into ``out_dir``: products, identifiers and quarantine (overwrite)."""
     staged = replace_table(
-        loaded_records(lines).select(
+        P.loaded_records(lines).select(
             "line_no", "file", "is_loaded", "is_valid", "reasons", "id", "cluster_id", *P.TEXT_FIELDS,
             "key_value_pairs", "identifiers", F.when(~F.col("is_loaded"), F.col("line")).alias("line"),
         ),
@@ -37,22 +31,43 @@ def ingest_products(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict
     loaded = staged.where("is_loaded")
     products = replace_table(P.product_rows(loaded), f"{out_dir}/products")
     identifiers = replace_table(ID.explode_identifiers(loaded), f"{out_dir}/identifiers")
-    reason = F.when(F.col("is_valid"), F.lit("repeated_id")).otherwise(F.array_join("reasons", ";"))
+    reason = F.array_join("reasons", ";")
     quarantine = replace_table(
         staged.where(~F.col("is_loaded")).select("line_no", "file", "line", reason.alias("reason")),
         f"{out_dir}/quarantine",
     )
-    return {"staged": staged, "products": products, "identifiers": identifiers, "quarantine": quarantine}
+    report = replace_table(
+        staged.agg(
+            F.count(F.lit(1)).alias("lines_read"),
+            F.count_if("is_loaded").alias("records_loaded"),
+            F.count_if(~F.col("is_loaded")).alias("lines_quarantined"),
+        ),
+        f"{out_dir}/report",
+    )
+    return {"staged": staged, "products": products, "identifiers": identifiers, "quarantine": quarantine,
+            "report": report}
+
+
+def ingest_product_files(spark: SparkSession, paths: str | list[str], output_dir: str | None = None,
+                         limit: int | None = None) -> DataFrame:
+    """Load plain or gzip JSON-lines files of products; returns the stored product table.
+
+    Lines count from 1 over all files in path order. Identifiers, quarantined lines and a
+    report of line counts are stored beside the products; a rerun replaces them all.
+    """
+    out = job_dir(spark, "ingest_product_files", output_dir, str(paths))
+    return ingest_products(spark, first_lines(read_corpus(spark, paths), limit), out)["products"]
 
 
-def ingest_products_v2(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the product corpus; returns the stored product table."""
-    out = ingest_products(spark, _lines(spark, tables_dir), job_dir(spark, "ingest_products_v2", output_dir, tables_dir))
+def ingest_products_v2(spark: SparkSession, tables_dir: str, limit: int | None = None,
+                       output_dir: str | None = None) -> DataFrame:
+    """Load the product corpus, or its first ``limit`` lines; returns the stored product table."""
+    out = ingest_products(spark, first_lines(_lines(spark, tables_dir), limit), job_dir(spark, "ingest_products_v2", output_dir, tables_dir))
     return out["products"]
 
 
 def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loaded_records(_lines(spark, tables_dir)).where("is_loaded")
+    return P.loaded_records(_lines(spark, tables_dir)).where("is_loaded")
 
 
 def read_products_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +107,7 @@ def duplicate_identifier_triples(spark: SparkSession, tables_dir: str) -> DataFr
 
 def orphan_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identifier rows of object lines with a valid id and list whose product was not loaded."""
-    c = loaded_records(_lines(spark, tables_dir))
+    c = P.loaded_records(_lines(spark, tables_dir))
     candidates = c.where(F.col("is_object") & F.col("id").isNotNull() & F.col("ids_ok"))
     loaded_ids = c.where("is_loaded").select(F.col("id").alias("prod_id"))
     return ID.explode_identifiers(candidates).join(loaded_ids, "prod_id", "left_anti")
@@ -103,7 +118,7 @@ def product_load_report(spark: SparkSession, tables_dir: str, n: int | None = No
     lines = _lines(spark, tables_dir)
     cutoff = line_cutoff(lines, n)
     capped = lines if cutoff is None else lines.where(F.col("line_no") <= F.lit(cutoff))
-    c = loaded_records(capped)
+    c = P.loaded_records(capped)
     counts = c.agg(
         F.count(F.lit(1)).alias("lines_capped"), F.count_if("is_loaded").alias("records_loaded"),
         F.count_if(~F.col("is_loaded")).alias("lines_quarantined"),
@@ -117,7 +132,6 @@ def product_load_report(spark: SparkSession, tables_dir: str, n: int | None = No
 
 
 def first_product_records(spark: SparkSession, tables_dir: str, n: int = 50_000) -> DataFrame:
-    from offerweave.plans.ingest_jobs import first_lines
     return first_lines(_lines(spark, tables_dir), n)
 
 

@@ -6,16 +6,16 @@ hot cluster or a node id shared by many pages costs one partial row per task.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerweave.functions.properties import has_padding
+from offerweave.functions.properties import WHITESPACE, has_padding, whitespace_class
 from offerweave.operators import quality as Q
 from offerweave.operators.ranking import top_k
 from offerweave.plans.ingest_jobs import property_list
 from offerweave.schemas import OFFER_COLUMNS
+from offerweave.sources.offers import classify_offer_lines
+from offerweave.sources.products import loaded_records
 from offerweave.sources.tables import read_table
 
 
@@ -172,16 +172,50 @@ def export_offers_jdbc(spark: SparkSession, tables_dir: str, url: str | None = N
     return read_jdbc(spark, url, table, properties)
 
 
+def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line that the two corpus loads set aside, with all its reasons in order."""
+    labels, _ = property_list(spark, tables_dir)
+    offers = classify_offer_lines(read_table(spark, tables_dir, "offer_lines"), labels).where(~F.col("is_record"))
+    products = loaded_records(read_table(spark, tables_dir, "product_lines")).where(~F.col("is_loaded"))
+    reasons = F.array_sort(F.array_distinct("reasons")).alias("reasons")
+    return offers.select(F.lit("offer_lines").alias("corpus"), "line_no", reasons).unionByName(
+        products.select(F.lit("product_lines").alias("corpus"), "line_no", reasons))
+
+
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined lines per corpus and reason."""
-    from offerweave.plans.product_jobs import loaded_records
-    from offerweave.sources.offers import classify_offer_lines
-    labels, _ = property_list(spark, tables_dir)
-    offer = classify_offer_lines(read_table(spark, tables_dir, "offer_lines"), labels).select(
-        F.lit("offer_lines").alias("corpus"), "line_no", F.explode("reasons").alias("reason"))
-    prod = loaded_records(read_table(spark, tables_dir, "product_lines"))
-    prod_reasons = F.when(F.col("is_valid") & ~F.col("is_loaded"), F.array(F.lit("repeated_id"))).otherwise(F.col("reasons"))
-    product = prod.select(F.lit("product_lines").alias("corpus"), "line_no",
-                          F.explode(prod_reasons).alias("reason"))
-    both = reduce(DataFrame.unionByName, [offer, product])
-    return both.groupBy("corpus", "reason").agg(F.count_distinct("line_no").alias("lines"))
+    return quarantine_lines(spark, tables_dir).select("corpus", F.explode("reasons").alias("reason")).groupBy(
+        "corpus", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def price_amount(price: Column) -> Column:
+    """The amount in a price text, or NULL for ranges, zero and anything else.
+
+    Letters, currency signs and white space at both ends are ignored. The last ``.`` or ``,``
+    starts the decimals, unless it is a comma before exactly three digits or occurs earlier too.
+    """
+    around = rf"[\p{{L}}\p{{Sc}}{whitespace_class()}]+"
+    text = F.regexp_replace(price, rf"\A{around}|{around}\z", "")
+    whole = F.regexp_replace(text, r"[.,][0-9]+\z", "")
+    has_decimals = text.rlike(r"\A[0-9]+(,[0-9]+)*\.[0-9]+\z") | text.rlike(r"\A[0-9]+(\.[0-9]+)*,([0-9]{1,2}|[0-9]{4,})\z")
+    number = F.when(has_decimals, F.concat(F.translate(whole, ".,", ""), F.lit("."), F.regexp_extract(text, r"([0-9]+)\z", 1))) \
+        .when(text.rlike(r"\A[0-9]+([.,][0-9]+)*\z"), F.translate(text, ".,", ""))
+    amount = number.try_cast("double")
+    return F.when(amount > 0, amount)
+
+
+def price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cluster and currency: offers with an amount, lowest and highest amount, cheapest page.
+
+    Only the cheapest offers are joined to their pages.
+    """
+    group = ["cluster_id", "currency"]
+    currency = F.upper(F.btrim(F.coalesce("p_pricecurrency", F.lit("")), F.lit(WHITESPACE)))
+    priced = read_table(spark, tables_dir, "loaded_offers").select(
+        "key", "cluster_id", currency.alias("currency"), price_amount(F.col("p_price")).alias("amount")).where("amount IS NOT NULL")
+    spans = priced.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("offers"), F.min("amount").alias("min_price"), F.max("amount").alias("max_price"))
+    cheapest = priced.join(spans.select(*group, F.col("min_price").alias("amount")), [*group, "amount"]).select(*group, "key").distinct()
+    pages = cheapest.join(read_table(spark, tables_dir, "offer_keys").select("key", "url"), "key").groupBy(*group).agg(
+        F.min("url").alias("cheapest_url"))
+    return spans.join(pages, group, "left").withColumn("currency", F.nullif("currency", F.lit("")))

@@ -36,6 +36,6 @@ def read_corpus(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     splits = scanned.groupBy("path", "block").agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select("path", "block", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return scanned.join(starts, ["path", "block"]).select(
+    return scanned.join(F.broadcast(starts), ["path", "block"]).select(
         (F.col("start") + F.col("pos") - F.col("first") + 1).alias("line_no"), "file", "line"
     )

@@ -39,19 +39,20 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
     (BIGINT or NULL), identifiers, properties (lists of label-to-text maps), ids_ok and
     props_ok (the field is a list of objects).
     """
-    obj = spread(lines).withColumn("__obj", J.parse_object(F.col("line")))
-    o = F.col("__obj")
+    obj = spread(lines).withColumn("__obj", J.parse_object(F.col("line"))).withColumn(
+        "__texts", F.try_parse_json(J.quote_numbers(F.col("line"))))
+    o, texts = F.col("__obj"), F.col("__texts")
     parsed = obj.select(
         *lines.columns,
         o.isNotNull().alias("is_object"),
-        J.field_text(o, "url").alias("url_text"),
-        J.field_text(o, "nodeID").alias("node_text"),
-        J.field_text(o, "cluster_id").alias("cluster_text"),
+        J.field_text(o, texts, "url").alias("url_text"),
+        J.field_text(o, texts, "nodeID").alias("node_text"),
+        J.field_text(o, texts, "cluster_id").alias("cluster_text"),
         J.string_field(o, "url").alias("url"),
         J.string_field(o, "nodeID").alias("node_id"),
         J.integer_id(o, "cluster_id").alias("cluster_id"),
-        J.object_list(o, IDS).alias("identifiers"),
-        J.object_list(o, PROPS).alias("properties"),
+        J.object_list(texts, IDS).alias("identifiers"),
+        J.object_list(texts, PROPS).alias("properties"),
         J.is_object_list(o, IDS).alias("ids_ok"),
         J.is_object_list(o, PROPS).alias("props_ok"),
     )

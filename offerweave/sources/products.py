@@ -28,18 +28,19 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
     identifiers.
     """
     from offerweave.sources.offers import spread
-    obj = spread(lines).withColumn("__obj", J.parse_object(F.col("line")))
-    o = F.col("__obj")
-    kv = F.from_json(J.strip_bom(F.col("line")), "keyValuePairs map<string,string>")["keyValuePairs"]
+    obj = spread(lines).withColumn("__obj", J.parse_object(F.col("line"))).withColumn(
+        "__texts", F.try_parse_json(J.quote_numbers(F.col("line"))))
+    o, texts = F.col("__obj"), F.col("__texts")
+    kv = F.from_json(J.quote_numbers(F.col("line")), "keyValuePairs map<string,string>")["keyValuePairs"]
     cols: list[Column] = [
         o.isNotNull().alias("is_object"),
-        J.field_text(o, "id").alias("id_text"),
-        J.field_text(o, "cluster_id").alias("cluster_text"),
-        *[J.field_text(o, f).alias(f) for f in TEXT_FIELDS],
+        J.field_text(o, texts, "id").alias("id_text"),
+        J.field_text(o, texts, "cluster_id").alias("cluster_text"),
+        *[J.field_text(o, texts, f).alias(f) for f in TEXT_FIELDS],
         J.integer_id(o, "id").alias("id"),
         J.integer_id(o, "cluster_id").alias("cluster_id"),
         F.when(J.field_type(o, "keyValuePairs").startswith("OBJECT"), kv).alias("key_value_pairs"),
-        J.object_list(o, "identifiers").alias("identifiers"),
+        J.object_list(texts, "identifiers").alias("identifiers"),
         J.is_object_list(o, "identifiers").alias("ids_ok"),
         *[J.is_present(o, f).alias(f"present_{f}") for f in PRODUCT_FIELDS],
     ]
@@ -78,14 +79,20 @@ def classify_product_lines(lines: DataFrame) -> DataFrame:
     return p.withColumn("reasons", reasons).withColumn("is_valid", F.size("reasons") == 0)
 
 
-def first_per_id(valid: DataFrame) -> DataFrame:
-    """Valid records flagged ``is_first`` when theirs is the smallest line_no of their id.
+def loaded_records(lines: DataFrame) -> DataFrame:
+    """Classified lines with ``is_loaded``: valid and the first such line of its id.
 
-    The smallest line per id is one aggregation with map-side combining, so an id
-    repeated on many lines costs one row per task before the shuffle.
+    A line whose id an earlier line has loaded gets the further reason 'repeated_id'. The
+    smallest line per id is one aggregation with map-side combining, so an id repeated on
+    many lines costs one row per task before the shuffle.
     """
-    firsts = valid.groupBy("id").agg(F.min("line_no").alias("__first"))
-    return valid.join(firsts, "id").withColumn("is_first", F.col("line_no") == F.col("__first")).drop("__first")
+    c = classify_product_lines(lines)
+    firsts = c.where("is_valid").groupBy("id").agg(F.min("line_no").alias("__first"))
+    repeated = F.coalesce(F.col("__first") < F.col("line_no"), F.lit(False))
+    return c.join(firsts, "id", "left").withColumns({
+        "is_loaded": F.col("is_valid") & ~repeated,
+        "reasons": F.when(repeated, F.array_append("reasons", F.lit("repeated_id"))).otherwise(F.col("reasons")),
+    }).drop("__first")
 
 
 def keyvaluepairs_text(kv: Column) -> Column:

@@ -37,13 +37,8 @@ def text_of(x):
 
 
 def number_text(x):
-    """Text of a JSON number, normalized the way a decimal prints (1.50 -> 1.5)."""
-    if "e" in x or "E" in x:
-        return repr(float(x))
-    if "." in x:
-        t = x.rstrip("0")
-        return t[:-1] if t.endswith(".") else t
-    return str(int(x))
+    """A JSON number's own text."""
+    return str(x)
 
 
 def field_text(o, k):
