@@ -213,9 +213,9 @@ def score_texts(docs: DataFrame, model: bytes, head_share: float = 1e-6, rounds:
     and empty texts have the end alone. Without training rows the vocabulary's own weights hold.
     Rows that repeat both id and text come back once.
 
-    Words above ``head_share`` of all tokens, at most ``1 / head_share`` of them, are broadcast;
-    piece weights are fitted on them in ``rounds`` passes, and then in one on the words that training
-    has seen once, which are most like those it has not seen.
+    Words above ``head_share`` of all tokens, at most ``1 / head_share`` of them, are broadcast.
+    Piece weights are fitted in ``rounds`` passes on the words above that share of the training
+    texts, and then in one on all words of the training texts.
     """
     spark = docs.sparkSession
     per_kind = docs.groupBy("kind").agg(F.count(F.when(F.col("train"), 1)).alias("texts")).filter("texts > 0")
@@ -239,8 +239,8 @@ def score_texts(docs: DataFrame, model: bytes, head_share: float = 1e-6, rounds:
     smooth = math.log10(total + distinct + (train_texts > 0) + 1)
 
     frequent = F.col("n") > head_share * every
-    weights = fit_weights(words.filter(frequent & (F.col("seen") > 0)), [piece_weights(model)] * len(kinds), rounds)
-    weights = fit_weights(words.filter("seen = 1"), weights, 1)
+    weights = fit_weights(words.filter(F.col("seen") > head_share * row[0]), [piece_weights(model)] * len(kinds), rounds)
+    weights = fit_weights(words.filter("seen > 0"), weights, 1)
     shared = spark.sparkContext.broadcast(weights)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

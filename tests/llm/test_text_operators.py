@@ -186,6 +186,28 @@ def test_scores_are_probabilities(spark, docs, no_docs):
     assert lattice_scoring.score_texts(rows.filter("false"), model).count() == 0
 
 
+@pytest.fixture(scope="module")
+def vocabulary():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def scores(spark, model: bytes, rows: list[tuple], **options) -> dict[int, float]:
+    """Scores by id of ``(text, train, kind)`` rows."""
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, train boolean, kind string")
+    return {r.doc_id: r.score for r in lattice_scoring.score_texts(table, model, **options).collect()}
+
+
+def test_all_training_words_and_no_others_shape_the_pieces(spark, vocabulary):
+    twice = prose(1, 300)
+    rows = [(f"{twice} {twice}", True, "a"), (prose(2, 100), False, "a")]
+    # No word is frequent, and none is seen only once.
+    rare, common = scores(spark, vocabulary, rows, head_share=1.0), scores(spark, vocabulary, rows)
+    assert rare[1] > 1.25 * common[1]  # one pass instead of five; unfitted pieces give 1.8 times the score
+    more = scores(spark, vocabulary, [*rows, ("other " * 9_000, False, "a")], head_share=0.002)
+    assert abs(more[1] - scores(spark, vocabulary, rows, head_share=0.002)[1]) < 1e-6
+
+
 def test_toxicity_finds_misspelled_and_leaves_quoted(spark, no_docs):
     lexicon = toxicity.Lexicon(["blorgface", "snarl"])
     # Made-up insults.
