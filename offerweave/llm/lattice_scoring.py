@@ -58,8 +58,12 @@ class Lattice:
         self.weights = weights
         self.longest = max(map(len, weights))
         self.chances = {piece: math.exp(weight) for piece, weight in weights.items()}
-        self.before, self.chance = "", [1.0]
         self.bytes = [weights[f"<0x{b:02X}>"] for b in range(256)]
+        # What pieces begin with, 0 if that is no piece itself: longer texts need no look-up after a miss.
+        self.begun = {piece[:i]: 0.0 for piece in weights for i in range(1, len(piece))} | self.chances
+
+    def __reduce__(self) -> tuple:
+        return Lattice, (self.weights,)
 
     def edges(self, text: str) -> Iterator[tuple[int, int, str | None, float]]:
         """``(start, end, piece, log weight)`` in order of start; None for a character written in bytes."""
@@ -74,29 +78,8 @@ class Lattice:
                     yield i, j, text[i:j], weight
 
     def log_probability(self, word: str) -> float:
-        """Natural log of the word's probability over all segmentations.
-
-        Short words need no logarithms on the way: their products stay far from the smallest number.
-        """
+        """Natural log of the word's probability over all segmentations."""
         text = START + word
-        if len(text) <= SHORT:
-            get, n, longest, before = self.chances.get, len(text), self.longest, self.before
-            same = 0
-            while same < n and same < len(before) and text[same] == before[same]:
-                same += 1
-            # What two words begin with is summed once; sorted words gain most.
-            chance = self.chance[:same + 1]
-            for j in range(same + 1, n + 1):
-                total = 0.0
-                if text[j - 1] not in self.chances:
-                    total = chance[-1] * math.exp(sum(self.bytes[b] for b in text[j - 1].encode("utf-8", "replace")))
-                for i in range(max(0, j - longest), j):
-                    if piece := get(text[i:j]):
-                        total += chance[i] * piece
-                chance.append(total)
-            self.before, self.chance = text, chance
-            if chance[n] > 1e-290:
-                return math.log(chance[n])
         forward = [0.0] + [-math.inf] * len(text)
         for i, j, _, weight in self.edges(text):
             forward[j] = _log_add(forward[j], forward[i] + weight)
@@ -125,14 +108,16 @@ class Lattice:
 
     def _short_counts(self, text: str, into: dict[str, float]) -> bool:
         """The same without logarithms; False if a character has no piece or the product is too small."""
-        get, n, longest = self.chances.get, len(text), self.longest
+        get, n = self.begun.get, len(text)
         forward, backward, edges = [1.0] + [0.0] * n, [0.0] * n + [1.0], []
         for i in range(n):
             if text[i] not in self.chances:
                 return False
             here = forward[i]
-            for j in range(i + 1, min(n, i + longest) + 1):
-                if chance := get(piece := text[i:j]):
+            for j in range(i + 1, n + 1):
+                if (chance := get(piece := text[i:j])) is None:
+                    break
+                if chance:
                     forward[j] += here * chance
                     edges.append((i, j, piece, chance))
         if forward[n] < 1e-290:
@@ -144,6 +129,72 @@ class Lattice:
         return True
 
 
+class Lattices:
+    """Lattices over the same pieces with other weights, such as those of several languages.
+
+    Each word is cut once for all of them, and what two words begin with is summed once; sorted
+    words gain most.
+    """
+
+    def __init__(self, weights: list[dict[str, float]]) -> None:
+        self.weights, self.single = weights, [Lattice(w) for w in weights]
+        self.chances = [[lattice.chances[piece] for lattice in self.single] for piece in weights[0]]
+        # What pieces end with: the piece's row in ``chances``, or -1 if that is no piece itself.
+        self.ended = {piece[i:]: -1 for piece in weights[0] for i in range(1, len(piece))}
+        self.ended |= {piece: i for i, piece in enumerate(weights[0])}
+
+    def __reduce__(self) -> tuple:
+        return Lattices, (self.weights,)
+
+    def _in_bytes(self, character: str) -> int:
+        """A new row for a character without a piece."""
+        self.ended[character] = len(self.chances)
+        self.chances.append([math.exp(sum(x.bytes[b] for b in character.encode("utf-8", "replace"))) for x in self.single])
+        return self.ended[character]
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """Natural log of each word's probability (rows) in each lattice (columns)."""
+        # Nodes are the beginnings of words; those of one length follow from shorter ones.
+        levels = [([], [], [], []) for _ in range(SHORT + 1)]
+        get, before, path, nodes, last = self.ended.get, "", [0], 1, []
+        for word in words:
+            text = START + word
+            if len(text) > SHORT:
+                last.append(0)
+                continue
+            same = len(os.path.commonprefix((before, text)))
+            del path[same + 1:]
+            for j in range(same + 1, len(text) + 1):
+                targets, firsts, sources, pieces = levels[j]
+                targets.append(nodes)
+                firsts.append(len(sources))
+                if get(text[j - 1], -1) < 0:
+                    self._in_bytes(text[j - 1])
+                for i in range(j - 1, -1, -1):
+                    if (piece := get(text[i:j])) is None:
+                        break
+                    if piece >= 0:
+                        sources.append(path[i])
+                        pieces.append(piece)
+                path.append(nodes)
+                nodes += 1
+            before = text
+            last.append(path[-1])
+        weights, chance = np.array(self.chances), np.zeros((nodes, len(self.single)))
+        chance[0] = 1.0
+        for targets, firsts, sources, pieces in levels:
+            if targets:
+                chance[targets] = np.add.reduceat(chance[sources] * weights[pieces], firsts, axis=0)
+        found = chance[last]
+        # Long words and products near the smallest number are summed in logarithms.
+        rest = np.flatnonzero((np.array(last) == 0) | (found.min(axis=1) < 1e-290))
+        found[rest] = 1.0
+        found = np.log(found)
+        for i in rest:
+            found[i] = [lattice.log_probability(words[i]) for lattice in self.single]
+        return found
+
+
 def _log_add(a: float, b: float) -> float:
     if a < b:
         a, b = b, a
@@ -152,21 +203,21 @@ def _log_add(a: float, b: float) -> float:
 
 def word_counts(docs: DataFrame, kinds: list) -> DataFrame:
     """``word, n, seen, by_kind``: occurrences of each distinct word in all texts, where ``train``
-    holds, and of those in each of ``kinds``."""
+    holds, and of those in each of ``kinds`` and, as the last entry, in all other kinds."""
     place = {kind: i for i, kind in enumerate(kinds)}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             counts = defaultdict(Counter)
             for text, train, kind in zip(rows["text"], rows["train"], rows["kind"]):
-                counts[place.get(kind, -1) if train else -2].update(WORD.findall(text or ""))
+                counts[place.get(kind, len(kinds)) if train else -1].update(WORD.findall(text or ""))
             for at, found in filter(lambda kind: kind[1], counts.items()):
                 yield pd.DataFrame({"word": list(found), "at": at, "n": list(found.values())})
 
     rows = docs.select(ascii_lower(F.col("text")).alias("text"), "train", "kind")
-    sums = [F.coalesce(F.sum(F.when(F.col("at") == i, F.col("n"))), F.lit(0)) for i in range(len(kinds))]
+    sums = [F.coalesce(F.sum(F.when(F.col("at") == i, F.col("n"))), F.lit(0)) for i in range(len(kinds) + 1)]
     return rows.mapInPandas(count, "word string, at int, n long").groupBy("word").agg(
-        F.sum("n").alias("n"), F.coalesce(F.sum(F.when(F.col("at") > -2, F.col("n"))), F.lit(0)).alias("seen"),
+        F.sum("n").alias("n"), F.coalesce(F.sum(F.when(F.col("at") >= 0, F.col("n"))), F.lit(0)).alias("seen"),
         F.array(*sums).alias("by_kind"))
 
 
@@ -177,7 +228,7 @@ def fit_weights(words: DataFrame, weights: list[dict[str, float]], rounds: int)
     """
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattices = [(Lattice(w), defaultdict(float)) for w in shared.value]
+        lattices = [(lattice, defaultdict(float)) for lattice in shared.value]
         for rows in batches:
             for word, by_kind in zip(rows["word"], rows["by_kind"]):
                 for (lattice, counts), seen in zip(lattices, by_kind):
@@ -188,7 +239,7 @@ def fit_weights(words: DataFrame, weights: list[dict[str, float]], rounds: int)
                 yield pd.DataFrame({"kind": kind, "piece": list(counts), "n": list(counts.values())})
 
     for _ in range(rounds):
-        shared = words.sparkSession.sparkContext.broadcast(weights)
+        shared = words.sparkSession.sparkContext.broadcast([Lattice(w) for w in weights])
         summed = words.select("word", "by_kind").mapInPandas(expect, "kind int, piece string, n double")
         counts = [{} for _ in weights]
         for kind, piece, n in summed.groupBy("kind", "piece").agg(F.sum("n")).collect():
@@ -205,8 +256,8 @@ def score_texts(docs: DataFrame, model: bytes, head_share: float = 1e-6, rounds:
     """Score every text under a model learned from the rows where ``train`` holds.
 
     ``docs`` has ``doc_id``, ``text``, ``train`` and ``kind``. Each of the ``max_kinds`` most frequent
-    kinds of training texts, such as languages, has word and piece weights of its own; between the two
-    stand the word weights of all texts. A text's kind is not looked at when it is scored: its
+    kinds of training texts, such as languages, has word and piece weights of its own, and all further
+    kinds share theirs; between the two stand the word weights of all texts. A text's kind is not looked at when it is scored: its
     probability is the sum over all kinds. Result per document: ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (log10 under add-one word counts) and ``score`` (log10 of the
     text's probability over all kinds and segmentations). A token is a word or the end of a text; null
@@ -221,12 +272,16 @@ def score_texts(docs: DataFrame, model: bytes, head_share: float = 1e-6, rounds:
     per_kind = docs.groupBy("kind").agg(F.count(F.when(F.col("train"), 1)).alias("texts")).filter("texts > 0")
     train_texts = per_kind.agg(F.coalesce(F.sum("texts"), F.lit(0))).first()[0]
     largest = per_kind.orderBy(F.desc("texts"), "kind").limit(max_kinds).collect() or [(None, 0)]
-    kinds, ends = [row[0] for row in largest], np.array([row[1] for row in largest], float)
-    words = stored(word_counts(docs, kinds).sortWithinPartitions("word"), "word_counts")
+    ends = [row[1] for row in largest]
+    if (others := train_texts - sum(ends)):
+        ends.append(others)
+    ends = np.array(ends, float)
+    words = stored(word_counts(docs, [row[0] for row in largest]).withColumn(
+        "by_kind", F.slice("by_kind", 1, len(ends))).sortWithinPartitions("word"), "word_counts")
 
     # Tokens and distinct words of all training texts, then of each kind.
     every = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    counts = [F.col("seen"), *[F.col("by_kind")[i] for i in range(len(kinds))]]
+    counts = [F.col("seen"), *[F.col("by_kind")[i] for i in range(len(ends))]]
     row = words.agg(
         *[F.coalesce(F.sum(c), F.lit(0)) for c in counts], *[F.count(F.when(c > 0, 1)) for c in counts],
         F.count(F.when(F.col("seen") == 1, 1)), F.count(F.when(F.col("seen") == 2, 1))).first()
@@ -239,18 +294,14 @@ def score_texts(docs: DataFrame, model: bytes, head_share: float = 1e-6, rounds:
     smooth = math.log10(total + distinct + (train_texts > 0) + 1)
 
     frequent = F.col("n") > head_share * every
-    weights = fit_weights(words.filter(F.col("seen") > head_share * row[0]), [piece_weights(model)] * len(kinds), rounds)
+    weights = fit_weights(words.filter(F.col("seen") > head_share * row[0]), [piece_weights(model)] * len(ends), rounds)
     weights = fit_weights(words.filter("seen > 0"), weights, 1)
-    shared = spark.sparkContext.broadcast(weights)
+    shared = spark.sparkContext.broadcast(Lattices(weights))
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattices = [Lattice(w) for w in shared.value]
         for rows in batches:
             seen, by_kind = rows["seen"].to_numpy(), np.stack(rows["by_kind"].to_numpy())
-            # A word of other kinds alone needs no pieces here: its count in all texts outweighs them.
-            pieces = np.array([[
-                lattice.log_probability(word) if n or not any(of_kinds) else -math.inf
-                for lattice, n in zip(lattices, of_kinds)] for word, of_kinds in zip(rows["word"], by_kind.tolist())])
+            pieces = shared.value.log_probabilities(rows["word"].tolist())
             whole = np.maximum(seen - discount, 0) / max(1, total)
             with np.errstate(divide="ignore"):
                 backed = np.logaddexp(np.log(whole)[:, None], all_spread + pieces)

@@ -208,6 +208,17 @@ def test_all_training_words_and_no_others_shape_the_pieces(spark, vocabulary):
     assert abs(more[1] - scores(spark, vocabulary, rows, head_share=0.002)[1]) < 1e-6
 
 
+def test_words_and_texts_of_other_kinds_count(spark, vocabulary):
+    rows = [(prose(5, 100), True, "a"), (prose(6, 100), True, "a"), (prose(7, 100), True, "b"), (prose(8, 50), False, "b")]
+    few, all_kinds = scores(spark, vocabulary, rows, max_kinds=1), scores(spark, vocabulary, rows, max_kinds=2)
+    assert all(abs(few[i] - all_kinds[i]) < 1e-6 for i in few)
+    # A word of likely pieces stays likely in one language after another has used it once.
+    usual = " ".join(sorted(set(prose(3, 9_000).split()) - {"bako"}))
+    text = (prose(3, 60) + " bako" * 20, False, "b")
+    unseen, seen = (scores(spark, vocabulary, [(usual, True, "b"), (word, True, "a"), text])[2] for word in ("therefore", "bako"))
+    assert seen > unseen - 1
+
+
 def test_toxicity_finds_misspelled_and_leaves_quoted(spark, no_docs):
     lexicon = toxicity.Lexicon(["blorgface", "snarl"])
     # Made-up insults.
