@@ -10,6 +10,7 @@ the work spreads over tasks whatever the input size, and a group wastes at most
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -32,28 +33,35 @@ _PIECE = "start long, length int, ids_crc32 long, doc_tokens long, ids binary"
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> tiktoken.Encoding:
+def _encoder(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=dict(added),
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, window: int = WINDOW, with_ids: bool = True) -> DataFrame:
+def added_tokens(tokenizer: bytes) -> dict[str, int]:
+    """Ids of the texts that a tokenizer's JSON file adds to its vocabulary as whole tokens."""
+    return {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]}
+
+
+def token_pieces(docs: DataFrame, ranks: bytes, window: int = WINDOW, with_ids: bool = True,
+                 added: dict[str, int] | None = None) -> DataFrame:
     """Tokenize ``text`` and cut it into pieces of at most ``window`` ids.
 
-    ``ranks`` is the content of a byte-level BPE rank file. Each document's ids end with one
+    ``ranks`` is the content of a byte-level BPE rank file; texts in ``added`` are one token each,
+    wherever they stand. Each document's ids end with one
     end mark, so null and empty texts give one piece with that mark alone. Per piece: ``doc_id``,
     ``start``, ``length``, ``ids_crc32`` over little-endian unsigned 32-bit ids, ``doc_tokens``
     and, unless ``with_ids`` is false, the ``ids`` in that form.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file: under 2 MB
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, tuple((added or {}).items())))  # a vocabulary file: under 2 MB
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(shared.value)
+        encoder = _encoder(*shared.value)
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                ids = np.append(encoder.encode_to_numpy(text or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
                 for start in range(0, len(ids), window):
                     raw = ids[start:start + window].tobytes()
                     out.append((doc_id, start, len(raw) // 4, zlib.crc32(raw), len(ids), raw if with_ids else None))
@@ -140,10 +148,11 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` with their places, tokenized by ``byte_bpe_50k.tiktoken``."""
+    """The pieces of ``docs`` with their places, tokenized by ``byte_bpe_50k``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks:
-        pieces = stored(token_pieces(docs, ranks.read(), with_ids=False).drop("ids"), "pieces")
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks, open(os.path.join(folder, "byte_bpe_50k.json"), "rb") as tokenizer:
+        pieces = token_pieces(docs, ranks.read(), with_ids=False, added=added_tokens(tokenizer.read())).drop("ids")
+    pieces = stored(pieces, "pieces")
     return pack(pieces).select(
         "doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens",
         "sequence_id", "offset",

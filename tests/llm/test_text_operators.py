@@ -8,10 +8,12 @@ import math
 import os
 import random
 import re
+import struct
 import zlib
 from collections import Counter
 
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from offerweave.llm import (
@@ -131,6 +133,15 @@ def test_packing_holds_every_token_once(docs, no_docs):
     assert packing.pack(empty).count() == 0
 
 
+def test_packed_ids_match_the_tokenizer_file(spark):
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts with the tokenizer's own end mark.
+    texts = ["one <|endoftext|> two<|endoftext|><|endoftext|>\n", "<|endoftext|>", "<|endoftext |>  x", prose(4, 30)]
+    for r in packing.packed_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        ids = [*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, packing.END_ID]
+        assert (r.doc_tokens, r.ids_crc32) == (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+
+
 @pytest.mark.parametrize("similarity", [80, 90])
 def test_near_copy_groups_match_all_pairs(spark, no_docs, similarity):
     rng, rows = random.Random(7), []
