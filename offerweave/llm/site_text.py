@@ -27,6 +27,7 @@ NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*["']?([^"'>]+)""", re.I)
 #: Elements without an end tag, elements that hold no text of the page, and elements inside a line of text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title svg iframe object select".split())
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 FURNITURE = frozenset("head nav header footer aside form button dialog menu".split())
@@ -48,7 +49,6 @@ def blocks(page: str | None) -> list[Block]:
     out: list[Block] = []
     stack: list[str] = []
     words: list[str] = []
-    raw = None
 
     def close() -> None:
         text = " ".join(entities.unescape("".join(words)).split())
@@ -56,23 +56,25 @@ def blocks(page: str | None) -> list[Block]:
             out.append((tuple(k for k in stack if k.split(".")[0] not in INLINE)[:MAX_DEPTH], text))
         words.clear()
 
-    for token in TOKEN.finditer(page or ""):
+    page = page or ""
+    tokens = TOKEN.finditer(page)
+    while token := next(tokens, None):
         ending, tag, attributes = token.group(1), token.group(2), token.group(3)
         if tag is None:
             piece = token.group()
-            if raw is None and not piece.startswith(("<!", "<?")):
+            if not piece.startswith(("<!", "<?")):
                 words.append(piece)
             continue
         tag = tag.lower()
-        if raw is not None:
-            raw = None if ending and tag == raw else raw
-            continue
         if tag == "br":
             words.append("\n")
         elif tag in VOID:
             continue
         elif tag in RAW:
-            raw = None if ending or attributes.endswith("/") else tag
+            if not ending and not attributes.endswith("/"):
+                # Whatever looks like a tag in there is none; without an end tag it takes the rest of the page.
+                end = RAW_END[tag].search(page, token.end())
+                tokens = TOKEN.finditer(page, end.start() if end else len(page))
         else:
             if tag not in INLINE:
                 close()

@@ -271,3 +271,14 @@ def test_page_text_without_furniture(spark):
     found = {r.page_id: r.text for r in site_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[100] == "A & B one two three" and found[101] == found[102] == "" and found[103] == "no markup <"
     assert all(found[i] == prose(i, 9) for i in range(40))
+
+
+def page_texts(spark, pages: list[str], host: str = "s.test") -> list[str]:
+    table = spark.createDataFrame([(i, f"http://{host}/{i}", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in site_text.extract_text(table).orderBy("page_id").collect()]
+
+
+def test_scripts_end_at_their_own_end_tag(spark):
+    # Made-up pages.
+    script = "<script>for(i=0;i<n;i++)f(i)</script>"
+    assert page_texts(spark, [f"<body>{script}<article>story</article>{script}", "<p>a</p><script>i<n"]) == ["story", "a"]
