@@ -10,10 +10,12 @@ taken at their word.
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -36,24 +38,61 @@ ARTICLE = frozenset(("article", "main"))
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|menu|nav\w*|breadcrumbs?|"
     r"sidebar|widget|footer|header|masthead|comments?|replies|disqus|related|share|social|subscribe|newsletter|login|search)(?=$|[\s_-])", re.I)
-MAX_DEPTH = 12
 
-Block = tuple[tuple[str, ...], str]
+
+@lru_cache(maxsize=1 << 16)
+def _key(above: int, name: str) -> int:
+    """A number for an element's whole path, from that of the path above it."""
+    return _number(f"{above}/{name}")
+
+
+def _number(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+class Element:
+    """An open element; ``outer`` is the nearest one around it that is not part of a line of text."""
+
+    __slots__ = ("tag", "parent", "outer", "key", "article", "furniture")
+
+    def __init__(self, tag: str, name: str, parent: Element | None) -> None:
+        self.tag, self.parent = tag, parent
+        self.outer = outer = parent and (parent.outer if parent.tag in INLINE else parent)
+        if tag in INLINE:
+            return
+        self.key = _key(outer.key if outer else 0, f"{tag}.{name}" if name else tag)
+        self.article = tag in ARTICLE or bool(outer and outer.article)
+        if self.article and not (outer and outer.article):
+            self.furniture = False  # what stands around an article says nothing about it
+        else:
+            declared = tag in FURNITURE or bool(name and FURNITURE_NAMES.search(name))
+            # An article's header is part of it.
+            self.furniture = bool(outer and outer.furniture) or declared and not (self.article and tag == "header")
+
+    def path(self) -> Iterator[Element]:
+        """This element and those around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.outer
+
+
+Block = tuple[Element | None, str]
 
 
 def blocks(page: str | None) -> list[Block]:
-    """Text blocks of a page in order, each with the path of its elements.
+    """Text blocks of a page in order, each with the innermost element around it.
 
     White space inside a block is one space. Unclosed elements end with their parent.
     """
     out: list[Block] = []
-    stack: list[str] = []
+    top: Element | None = None
     words: list[str] = []
 
     def close() -> None:
         text = " ".join(entities.unescape("".join(words)).split())
         if text:
-            out.append((tuple(k for k in stack if k.split(".")[0] not in INLINE)[:MAX_DEPTH], text))
+            out.append((top.outer if top and top.tag in INLINE else top, text))
         words.clear()
 
     page = page or ""
@@ -78,40 +117,28 @@ def blocks(page: str | None) -> list[Block]:
         else:
             if tag not in INLINE:
                 close()
-            names = [k.split(".")[0] for k in stack]
             if ending:
-                if tag in names:
-                    del stack[len(names) - 1 - names[::-1].index(tag):]
+                found = top
+                while found and found.tag != tag:
+                    found = found.parent
+                top = found.parent if found else top
             else:
-                if tag in ("p", "li") and tag in names:  # these end the one before them
-                    at = len(names) - 1 - names[::-1].index(tag)
-                    if all(n in INLINE or n == tag for n in names[at:]):
-                        del stack[at:]
-                name = NAMED.findall(attributes) if attributes else ()
-                stack.append(tag + "." + " ".join(name) if name else tag)
+                if tag in ("p", "li"):  # these end the one before them
+                    before = top.outer if top and top.tag in INLINE else top
+                    if before and before.tag == tag:
+                        top = before.parent
+                top = Element(tag, " ".join(NAMED.findall(attributes)) if attributes else "", top)
     close()
     return out
 
 
-def _declared(key: str) -> bool:
-    tag, _, name = key.partition(".")
-    return tag in FURNITURE or bool(name and FURNITURE_NAMES.search(name))
-
-
-def main_text(page: str | None, cut: frozenset[str]) -> str:
+def main_text(page: str | None, cut: frozenset[int]) -> str:
     """The page's text without declared furniture and without the branches in ``cut``."""
     found = blocks(page)
-    inside = [b for b in found if any(k.split(".")[0] in ARTICLE for k in b[0])] or found
-    kept = []
-    for path, text in inside:
-        start = next((i + 1 for i, k in enumerate(path) if k.split(".")[0] in ARTICLE), 0)
-        own = path[start:]  # an article's header is part of it
-        if any(_declared(k) and not (start and k.split(".")[0] == "header") for k in own):
-            continue
-        if not start and any("/".join(path[:i]) in cut for i in range(1, len(path) + 1)):
-            continue
-        kept.append(text)
-    return " ".join(kept)
+    inside = [b for b in found if b[0] and b[0].article] or found
+    return " ".join(
+        text for element, text in inside
+        if not element or not element.furniture and (element.article or not any(e.key in cut for e in element.path())))
 
 
 def style_tree(pages: DataFrame, threshold: float = 0.6, min_pages: int = 30) -> DataFrame:
@@ -127,16 +154,18 @@ def style_tree(pages: DataFrame, threshold: float = 0.6, min_pages: int = 30) ->
         for rows in batches:
             out = []
             for host, page in zip(rows["host"], rows["html"]):
-                content = defaultdict(list)
-                for path, text in blocks(page):
-                    for i in range(1, len(path) + 1):
-                        content["/".join(path[:i])].append(text)
-                out += [(host, path, " ".join(texts)) for path, texts in content.items()]
+                content = defaultdict(int)
+                for element, text in blocks(page):
+                    if element:
+                        own = _number(text)
+                        for e in element.path():  # the texts of an element in order, as one number
+                            content[e.key] = (content[e.key] * 1_000_003 + own) & (1 << 63) - 1
+                out += [(host, path, number) for path, number in content.items()]
             yield pd.DataFrame(out, columns=["host", "path", "content"])
 
     seen = stored(
-        pages.select("host", "html").mapInPandas(nodes, "host string, path string, content string")
-        .groupBy("host", "path", F.xxhash64("content").alias("content")).count(), "page_nodes")
+        pages.select("host", "html").mapInPandas(nodes, "host string, path long, content long")
+        .groupBy("host", "path", "content").count(), "page_nodes")
     everywhere = seen.groupBy("path", "content").agg(F.sum("count").alias("count")).select(
         F.lit(None).cast("string").alias("host"), "path", "content", "count")
     n = F.sum("count")

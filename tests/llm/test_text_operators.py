@@ -282,3 +282,8 @@ def test_scripts_end_at_their_own_end_tag(spark):
     # Made-up pages.
     script = "<script>for(i=0;i<n;i++)f(i)</script>"
     assert page_texts(spark, [f"<body>{script}<article>story</article>{script}", "<p>a</p><script>i<n"]) == ["story", "a"]
+
+
+def test_deeply_nested_furniture_is_found(spark):
+    deep = "<div>" * 20
+    assert page_texts(spark, [f"{deep}<nav>menu</nav><article>story<div class=comments>no</div></article>"]) == ["story"]
