@@ -145,8 +145,9 @@ def style_tree(pages: DataFrame, threshold: float = 0.6, min_pages: int = 30) ->
     """Per ``host`` the branches to ``cut``: paths whose content has an entropy under ``threshold``.
 
     ``pages`` has ``host`` and ``html``. The entropy of a node's content over the pages that have it
-    is divided by its largest possible value, that of a node which never repeats. Nodes on fewer
-    than ``min_pages`` pages are not judged. The row with a null host is the tree of all hosts,
+    is divided by its largest possible value, that of a node which never repeats. Pages of
+    a host with the same text count once, since copies say nothing about what repeats from page to
+    page. Nodes on fewer than ``min_pages`` pages are not judged. The row with a null host is the tree of all hosts,
     made of nodes on at least a hundredth of all pages.
     """
 
@@ -154,17 +155,18 @@ def style_tree(pages: DataFrame, threshold: float = 0.6, min_pages: int = 30) ->
         for rows in batches:
             out = []
             for host, page in zip(rows["host"], rows["html"]):
-                content = defaultdict(int)
-                for element, text in blocks(page):
+                content, found = defaultdict(int), blocks(page)
+                whole = _number("\n".join(text for _, text in found))
+                for element, text in found:
                     if element:
                         own = _number(text)
                         for e in element.path():  # the texts of an element in order, as one number
                             content[e.key] = (content[e.key] * 1_000_003 + own) & (1 << 63) - 1
-                out += [(host, path, number) for path, number in content.items()]
-            yield pd.DataFrame(out, columns=["host", "path", "content"])
+                out += [(host, whole, path, number) for path, number in content.items()]
+            yield pd.DataFrame(out, columns=["host", "page", "path", "content"])
 
     seen = stored(
-        pages.select("host", "html").mapInPandas(nodes, "host string, path long, content long")
+        pages.select("host", "html").mapInPandas(nodes, "host string, page long, path long, content long").distinct()
         .groupBy("host", "path", "content").count(), "page_nodes")
     everywhere = seen.groupBy("path", "content").agg(F.sum("count").alias("count")).select(
         F.lit(None).cast("string").alias("host"), "path", "content", "count")

@@ -287,3 +287,7 @@ def test_scripts_end_at_their_own_end_tag(spark):
 def test_deeply_nested_furniture_is_found(spark):
     deep = "<div>" * 20
     assert page_texts(spark, [f"{deep}<nav>menu</nav><article>story<div class=comments>no</div></article>"]) == ["story"]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    assert page_texts(spark, ["<body><div><p>The same story</p></div></body>"] * 40) == ["The same story"] * 40
