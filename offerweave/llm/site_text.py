@@ -4,8 +4,9 @@ The pages of one host are merged into a tree whose nodes are elements with the s
 class and place. A node whose content repeats from page to page has low entropy and is page
 furniture, whatever it is called; a node that says something new on every page is content.
 Branches below a threshold are cut from each page. Hosts with few pages use the tree of all
-hosts. Elements that HTML itself declares as navigation, footers, forms or the article are
-taken at their word.
+hosts. Elements that HTML itself declares as navigation, footers or forms, or that are named so,
+are furniture as well. An article is judged like everything else on the page; it only weakens what
+names around it say.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strong sub sup time tt u var wbr".split())
 FURNITURE = frozenset("head nav header footer aside form button dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements that make even an article furniture, such as a teaser in a side column.
+AROUND_ARTICLE = frozenset("nav footer aside".split())
 #: Words in class, id and role that name menus, notices, adverts and reader comments.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|menu|nav\w*|breadcrumbs?|"
@@ -53,7 +56,7 @@ def _number(text: str) -> int:
 class Element:
     """An open element; ``outer`` is the nearest one around it that is not part of a line of text."""
 
-    __slots__ = ("tag", "parent", "outer", "key", "article", "furniture")
+    __slots__ = ("tag", "parent", "outer", "key", "article", "furniture", "surely")
 
     def __init__(self, tag: str, name: str, parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
@@ -62,8 +65,10 @@ class Element:
             return
         self.key = _key(outer.key if outer else 0, f"{tag}.{name}" if name else tag)
         self.article = tag in ARTICLE or bool(outer and outer.article)
+        # Around an article only whole names count: "comments" does, "with-sidebar" does not.
+        self.surely = bool(outer and outer.surely) or tag in AROUND_ARTICLE or any(map(FURNITURE_NAMES.fullmatch, name.split()))
         if self.article and not (outer and outer.article):
-            self.furniture = False  # what stands around an article says nothing about it
+            self.furniture = self.surely
         else:
             declared = tag in FURNITURE or bool(name and FURNITURE_NAMES.search(name))
             # An article's header is part of it.
@@ -134,11 +139,9 @@ def blocks(page: str | None) -> list[Block]:
 
 def main_text(page: str | None, cut: frozenset[int]) -> str:
     """The page's text without declared furniture and without the branches in ``cut``."""
-    found = blocks(page)
-    inside = [b for b in found if b[0] and b[0].article] or found
     return " ".join(
-        text for element, text in inside
-        if not element or not element.furniture and (element.article or not any(e.key in cut for e in element.path())))
+        text for element, text in blocks(page)
+        if not element or not element.furniture and not any(e.key in cut for e in element.path()))
 
 
 def style_tree(pages: DataFrame, threshold: float = 0.6, min_pages: int = 30) -> DataFrame:

@@ -291,3 +291,11 @@ def test_deeply_nested_furniture_is_found(spark):
 
 def test_copies_of_a_page_keep_their_text(spark):
     assert page_texts(spark, ["<body><div><p>The same story</p></div></body>"] * 40) == ["The same story"] * 40
+
+
+def test_articles_are_judged_like_the_rest_of_the_page(spark):
+    # Made-up pages with a neutral box in the article, and with readers' comments as the only articles.
+    boxed = [f"<body class=with-sidebar><article><p>{prose(i, 9)}</p><div class=box1>Always here</div></article></body>" for i in range(40)]
+    assert page_texts(spark, boxed) == [prose(i, 9) for i in range(40)]
+    story = "<body><div><p>The story</p></div><div class=comments><article>A comment</article></div></body>"
+    assert page_texts(spark, [story]) == ["The story"]
