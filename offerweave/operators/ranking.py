@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerweave.sources.tables import run_dir
+from offerweave.sources.tables import stored
 
 _PARTITION = "__rank_pid"
 _LOCAL = "__rank_local"
@@ -49,9 +49,7 @@ def global_row_number(df: DataFrame, order_by: Sequence[str | Column], name: str
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PARTITION).cast("long"), _ROW_BITS),
         )
     )
-    path = run_dir(spark, "numbered")
-    ranged.write.parquet(path)
-    ranged = spark.read.schema(ranged.schema).parquet(path)
+    ranged = stored(ranged, "numbered")
     # One row per non-empty partition: bounded by the partition count.
     sizes = ranged.groupBy(_PARTITION).agg(F.count(F.lit(1)).alias("__rank_rows"))
     offsets = sizes.select(

@@ -5,11 +5,19 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.checkpoint.dir"
 
+# Scratch tables that `stored` wrote in this process, and those of the innermost `scratch_removed` block.
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_BLOCK: ContextVar[list[str] | None] = ContextVar("scratch_block", default=None)
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``{tables_dir}/{name}.parquet``."""
@@ -51,3 +59,46 @@ def job_dir(spark: SparkSession, job: str, output_dir: str | None = None, inputs
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, for scratch tables that must not collide."""
     return f"{shared_dir(spark)}/offerweave/_runs/{job}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and read it back.
+
+    What follows then starts from files that outlive any executor, and two uses of
+    the result see the same rows even if the plan that made them is not repeatable.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'scratch')}/{name}"
+    df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _PATHS[table] = path
+    if (block := _BLOCK.get()) is not None:
+        block.append(path)
+    return table
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path).getParent()
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`stored` returned, once no plan reads them any more."""
+    for table in tables:
+        _delete(table.sparkSession, _PATHS.pop(table))
+
+
+@contextmanager
+def scratch_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stored` writes inside the block when the block ends.
+
+    For jobs that write their result elsewhere: nothing returned from the block may still read them.
+    """
+    made: list[str] = []
+    token = _BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _BLOCK.reset(token)
+        for path in made:
+            _delete(spark, path)
