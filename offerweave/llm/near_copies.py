@@ -28,8 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerweave.llm.common import ascii_lower, stored
-from offerweave.sources.tables import read_table
+from offerweave.llm.common import ascii_lower, components
+from offerweave.sources.tables import read_table, stored
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 MASK = (1 << 64) - 1
@@ -109,30 +109,6 @@ def signatures(shingles: np.ndarray, similarity: float, level: int) -> np.ndarra
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """``id, component`` for the ends of ``edges`` (``a, b``): the smallest id that each can reach.
-
-    Alternates two steps that link all neighbours of a vertex to the smallest; each round is
-    stored. A vertex with very many neighbours is a sum before the shuffle and a join after it.
-    """
-    edges = stored(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    state = None
-    for round_ in range(50):
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lowest, "a").select(F.explode(F.array(
-            F.struct(F.col("a").alias("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = stored(small.select("e.*").filter("a != b").distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    out = edges.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "id")
-    return out.unionByName(out.select(F.col("component").alias("id"), "component").distinct())
-
-
 def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
     """How many of its shingles a set shares at least with a set like it."""
     return -(-percent * sizes // 100)
