@@ -78,7 +78,12 @@ class AttributeModel:
 
 def attribute_model(offers: DataFrame, attr: str, prefix: str, key: str = "cluster_id") -> AttributeModel:
     """Number values, variables and alternatives of one attribute over all clusters."""
-    numbered = number_values(distinct_values(offers, attr, key))
+    return model_of_values(distinct_values(offers, attr, key), attr, prefix)
+
+
+def model_of_values(distinct: DataFrame, attr: str, prefix: str) -> AttributeModel:
+    """The model of an attribute whose distinct ``(cluster_id, value)`` pairs are known."""
+    numbered = number_values(distinct)
     counts = cluster_counts(numbered)
     variables = assign_variables(counts, prefix).select("cluster_id", "varnum", "var")
     cluster_info = counts.join(variables, "cluster_id", "left")

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerweave.operators import merge as M
+from offerweave.plans.ingest_jobs import property_list, stage_offer_lines
 from offerweave.schemas import MERGE_PREFIXES
 from offerweave.sources.sinks import publish_snapshot, replace_table
-from offerweave.sources.tables import job_dir, read_table
+from offerweave.sources.tables import job_dir, read_table, scratch_removed, stored
 
 MULTI_ATTRIBUTE_PREFIXES: dict[str, str] = {"p_name": "pn", "p_price": "pp", "p_brand": "pb"}
 
@@ -41,10 +42,11 @@ def write_merge(offers: DataFrame, out_dir: str, prefixes: Mapping[str, str] = M
     replacing earlier output. The attribute models are stored first, so the merge
     and the dictionary both start from the same written numbering."""
     models = []
-    for m in _models(offers, prefixes):
-        values = replace_table(m.values, f"{out_dir}/_model_{m.attr}/values")
-        counts = replace_table(M.counts_from_values(values), f"{out_dir}/_model_{m.attr}/counts")
-        models.append(M.AttributeModel(m.attr, m.prefix, values, counts))
+    with scratch_removed(offers.sparkSession):
+        for m in _models(offers, prefixes):
+            values = replace_table(m.values, f"{out_dir}/_model_{m.attr}/values")
+            counts = replace_table(M.counts_from_values(values), f"{out_dir}/_model_{m.attr}/counts")
+            models.append(M.AttributeModel(m.attr, m.prefix, values, counts))
     merged = M.merge_attributes(models, rows_per_task=rows_per_task)
     if below is not None:
         merged = M.filter_clusters(merged, below)
@@ -54,6 +56,42 @@ def write_merge(offers: DataFrame, out_dir: str, prefixes: Mapping[str, str] = M
     return merged, dictionary
 
 
+def refresh_merge(batch: DataFrame, merge_dir: str, prefixes: Mapping[str, str] = MERGE_PREFIXES,
+                  dictionary_name: str = "offer_dict") -> tuple[DataFrame, DataFrame]:
+    """Bring the merge that :func:`write_merge` stored under ``merge_dir`` up to date with new offers.
+
+    Only distinct values matter to the merge, so the stored values are read instead of the earlier
+    offers. A batch that brings no new value leaves everything as it is. Otherwise all values are
+    numbered again, since a new conflict moves the variables after it, and the tables are replaced.
+    The values come last: a refresh that stops half-way finds its batch still new and starts again.
+    """
+    spark = batch.sparkSession
+    known = {a: spark.read.parquet(f"{merge_dir}/_model_{a}/values").select("cluster_id", "value") for a in prefixes}
+    with scratch_removed(spark):
+        new = {a: stored(M.distinct_values(batch, a).join(known[a], ["cluster_id", "value"], "left_anti"), a) for a in prefixes}
+        if not all(values.isEmpty() for values in new.values()):
+            models = []
+            for attr, prefix in prefixes.items():
+                values = stored(M.model_of_values(known[attr].unionByName(new[attr]), attr, prefix).values, attr)
+                models.append(M.AttributeModel(attr, prefix, values, stored(M.counts_from_values(values), attr)))
+            replace_table(_union([M.dictionary_rows(m, dictionary_name) for m in models]), f"{merge_dir}/dictionary")
+            replace_table(M.merge_attributes(models), f"{merge_dir}/uncertain")
+            for m in models:
+                replace_table(m.values, f"{merge_dir}/_model_{m.attr}/values")
+    return spark.read.parquet(f"{merge_dir}/uncertain"), spark.read.parquet(f"{merge_dir}/dictionary")
+
+
+def refresh_merge_after_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The uncertain table of the loaded offers, refreshed with the records of the offer corpus."""
+    merge_dir = job_dir(spark, "refresh_merge_after_batch", output_dir, tables_dir)
+    write_merge(_offers(spark, tables_dir), merge_dir)
+    labels, columns = property_list(spark, tables_dir)
+    staged = stage_offer_lines(read_table(spark, tables_dir, "offer_lines"), labels, columns)
+    staged = replace_table(staged.select("line_no", "file", "line", "reason", "is_record", "cluster_id", *MERGE_PREFIXES), f"{merge_dir}/_staged")
+    replace_table(staged.where("NOT is_record").select("line_no", "file", "line", "reason"), f"{merge_dir}/quarantine")
+    return refresh_merge(staged.where("is_record"), merge_dir)[0]
+
+
 def probabilistic_merge(spark: SparkSession, tables_dir: str, below: int | None = None,
                         output_dir: str | None = None) -> DataFrame:
     """Uncertain name and price table of the loaded offers, stored with its dictionary."""

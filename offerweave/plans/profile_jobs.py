@@ -6,10 +6,11 @@ hot cluster or a node id shared by many pages costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerweave.functions.properties import WHITESPACE, has_padding, whitespace_class
+from offerweave.functions.prices import price_amount
+from offerweave.functions.properties import WHITESPACE, has_padding
 from offerweave.operators import quality as Q
 from offerweave.operators.ranking import top_k
 from offerweave.plans.ingest_jobs import property_list
@@ -188,22 +189,6 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "corpus", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def price_amount(price: Column) -> Column:
-    """The amount in a price text, or NULL for ranges, zero and anything else.
-
-    Letters, currency signs and white space at both ends are ignored. The last ``.`` or ``,``
-    starts the decimals, unless it is a comma before exactly three digits or occurs earlier too.
-    """
-    around = rf"[\p{{L}}\p{{Sc}}{whitespace_class()}]+"
-    text = F.regexp_replace(price, rf"\A{around}|{around}\z", "")
-    whole = F.regexp_replace(text, r"[.,][0-9]+\z", "")
-    has_decimals = text.rlike(r"\A[0-9]+(,[0-9]+)*\.[0-9]+\z") | text.rlike(r"\A[0-9]+(\.[0-9]+)*,([0-9]{1,2}|[0-9]{4,})\z")
-    number = F.when(has_decimals, F.concat(F.translate(whole, ".,", ""), F.lit("."), F.regexp_extract(text, r"([0-9]+)\z", 1))) \
-        .when(text.rlike(r"\A[0-9]+([.,][0-9]+)*\z"), F.translate(text, ".,", ""))
-    amount = number.try_cast("double")
-    return F.when(amount > 0, amount)
-
-
 def price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cluster and currency: offers with an amount, lowest and highest amount, cheapest page.
 

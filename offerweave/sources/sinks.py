@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import time
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 JDBC_BATCH_SIZE = 1024
+SLOTS = 3  # versions of a snapshot on disk
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -36,45 +36,49 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def publish_view(df: DataFrame, name: str, materialized: bool = False, path: str | None = None) -> DataFrame:
-    """Publish ``df`` under ``name``: as a view recomputed on read, or, when
-    ``materialized``, as a stored snapshot (see :func:`publish_snapshot`)."""
-    if materialized:
-        if path is None:
-            raise ValueError("a materialized view needs a storage path")
-        return publish_snapshot(df, path, name)
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def _versions(spark: SparkSession, base: str) -> dict[int, int]:
+    """Version number held by each slot below ``base``."""
+    rows = read_or_empty(spark, f"{base}/_versions", "version bigint, slot int").collect()
+    return {row["slot"]: row["version"] for row in rows}
+
+
+@contextmanager
+def next_version(spark: SparkSession, base: str) -> Iterator[str]:
+    """A folder for the next version of what ``base`` holds; it becomes the newest when the block ends.
+
+    Versions take ``SLOTS`` folders in turn, so disk use stays flat and a reader can go on with the
+    version that it opened while the next ones are written. A version that fails half-way is never
+    seen: its folder is the one with the oldest version, which the log still names.
+    """
+    held = _versions(spark, base)
+    slot = min(range(SLOTS), key=lambda s: held.get(s, -1))
+    yield f"{base}/slot={slot}"
+    row = spark.createDataFrame([(max(held.values(), default=0) + 1,)], "version bigint")
+    row.coalesce(1).write.mode("overwrite").parquet(f"{base}/_versions/slot={slot}")
+
+
+def newest_version(spark: SparkSession, base: str) -> str | None:
+    """The folder of the newest complete version below ``base``, None before the first."""
+    held = _versions(spark, base)
+    return f"{base}/slot={max(held, key=held.get)}" if held else None
 
 
 def publish_snapshot(df: DataFrame, base: str, name: str) -> DataFrame:
-    """Store ``df`` as a new snapshot under ``base`` and point ``name`` at it.
+    """Store ``df`` as the newest snapshot under ``base`` and point the view ``name`` at it.
 
-    Each publish writes a new version folder; the version becomes visible only
-    when its write has committed and a row naming it is appended to the
-    ``_versions`` log. Readers resolve the newest logged version, so they see the
-    old rows or the new ones, never a mix. Older versions stay on disk for
-    readers that already hold them.
+    Readers see the old rows or the new ones, never a mix.
     """
-    spark = df.sparkSession
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    data_path = f"{base}/v={version}"
-    df.write.mode("errorifexists").parquet(data_path)
-    log = spark.createDataFrame([(name, version, data_path)], "name string, version string, path string")
-    log.coalesce(1).write.mode("append").parquet(f"{base}/_versions")
-    return read_snapshot(spark, base, name)
+    with next_version(df.sparkSession, base) as folder:
+        df.write.mode("overwrite").parquet(folder)
+    return read_snapshot(df.sparkSession, base, name)
 
 
 def read_snapshot(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The newest published snapshot of ``name`` under ``base``, registered as a temp view."""
-    latest = (
-        spark.read.parquet(f"{base}/_versions").where(F.col("name") == name)
-        .orderBy(F.desc("version")).limit(1).collect()
-    )
-    if not latest:
-        raise ValueError(f"no snapshot named {name} under {base}")
-    table = spark.read.parquet(latest[0]["path"])
-    table.createOrReplaceTempView(name)
+    """The newest published snapshot under ``base``, registered as the view ``name``."""
+    folder = newest_version(spark, base)
+    if folder is None:
+        raise ValueError(f"no snapshot under {base}")
+    spark.read.parquet(folder).createOrReplaceTempView(name)
     return spark.table(name)
 
 
