@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from offerweave.llm.common import SPACES, ascii_lower, stored
-from offerweave.sources.tables import read_table
+from offerweave.llm.common import SPACES, ascii_lower
+from offerweave.sources.tables import read_table, stored
 
 _ROW = "id long, version long, n_lines int, pos int, h1 long, h2 long"
 _SEEN = "id long, version long, n_lines int, pos int, h1 long, h2 long, first long, edge boolean"

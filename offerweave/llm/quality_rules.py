@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerweave.llm.common import SPACES, stored, words
-from offerweave.sources.tables import read_table
+from offerweave.llm.common import SPACES, words
+from offerweave.sources.tables import read_table, stored
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8

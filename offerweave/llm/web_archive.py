@@ -29,8 +29,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerweave.llm.common import stored
-from offerweave.sources.tables import read_table, run_dir
+from offerweave.sources.tables import read_table, run_dir, stored
 
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
