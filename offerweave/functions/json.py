@@ -47,9 +47,14 @@ def is_json_object_text(text: Column) -> Column:
     ).eqNullSafe(F.lit(True))
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a key; a stream takes this setting when it starts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(line: Column) -> Column:
     """VARIANT of the line's JSON object, or NULL when the line is not exactly one object."""
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    accept_repeated_keys(SparkSession.active())
     text = strip_bom(line)
     return F.when(is_json_object_text(text), F.try_parse_json(text))
 

@@ -1,4 +1,4 @@
-"""Product identifiers: unnesting, and connected components of shared values."""
+"""Product identifiers, one row each."""
 
 from __future__ import annotations
 
@@ -22,34 +22,3 @@ def identifier_items(products: DataFrame, id_col: str = "id") -> DataFrame:
 def explode_identifiers(products: DataFrame, id_col: str = "id") -> DataFrame:
     """Distinct (prod_id, id_type, id_val) rows of the products' identifier lists."""
     return identifier_items(products, id_col).distinct()
-
-
-def connected_components(edges: DataFrame, vertices: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Component of every vertex: the smallest vertex id reachable from it.
-
-    ``edges`` has columns (src, dst); ``vertices`` has column ``id``. Labels start as
-    the vertex itself; each round every vertex takes the smallest label among itself
-    and its neighbours, then jumps to its label's label. Labels only decrease, so the
-    loop ends when a round changes nothing. Each round's labels are checkpointed to
-    the shared checkpoint folder, which keeps the plan short and survives executor loss.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct()
-    if checkpoint:
-        both = both.checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label"))
-    while True:
-        neighbour = both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst") \
-            .groupBy("src").agg(F.min("nl").alias("nl"))
-        step = labels.join(neighbour.withColumnRenamed("src", "id"), "id", "left") \
-            .select("id", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = step.alias("a").join(step.select("id", "label").alias("b"), F.col("a.label") == F.col("b.id"), "left") \
-            .select(F.col("a.id").alias("id"), F.col("a.old").alias("old"),
-                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        if checkpoint:
-            jumped = jumped.checkpoint()
-        # The old label travels with each row, so the change test needs no extra join.
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("id", "label")
-        if changed == 0:
-            return labels

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from offerweave.operators import keys as K
 from offerweave.operators.ranking import global_row_number
-from offerweave.schemas import KEY_TABLE_SCHEMA, OFFER_COLUMNS, OFFER_PROPERTIES, property_column
+from offerweave.schemas import OFFER_COLUMNS, OFFER_PROPERTIES, property_column
 from offerweave.sources import offers as O
 from offerweave.sources.corpus import read_corpus
-from offerweave.sources.sinks import append_table, read_or_empty, replace_table
-from offerweave.sources.tables import job_dir, read_table
+from offerweave.sources.sinks import replace_table
+from offerweave.sources.tables import job_dir, read_table, run_dir
 
 PAIR = ["url", "node_id"]
 
@@ -250,40 +250,16 @@ def upsert_offer_keys(spark: SparkSession, tables_dir: str, output_dir: str | No
     return replace_table(updated, f"{job_dir(spark, 'upsert_offer_keys', output_dir, tables_dir)}/keys")
 
 
-def append_batch(spark: SparkSession, offers_path: str, keys_path: str, quarantine_path: str,
-                 batch_lines: DataFrame, labels: Sequence[str], columns: Sequence[str], base: int) -> None:
-    """Append one batch of lines: new keys, new offer rows and quarantined lines.
-
-    New pairs are keyed ``base + first line_no in the batch``. Each append commits on
-    its own; callers record the batch as done only after all three have committed.
-    """
-    staged = stage_offer_lines(batch_lines, labels, columns).persist()
-    keys = read_or_empty(spark, keys_path, KEY_TABLE_SCHEMA)
-    new_keys = K.new_pairs_only(keys, staged.where("is_record"), base).persist()
-    append_table(new_keys, keys_path)
-    all_keys = spark.read.parquet(keys_path)
-    append_table(offers_from_staged(staged, all_keys, columns), offers_path)
-    append_table(staged.where(~F.col("is_record")).select("line_no", "file", "line", "reason"), quarantine_path)
-    staged.unpersist()
-    new_keys.unpersist()
-
-
 def append_offer_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The offer table after appending the corpus as a new batch to the loaded offers.
+    """The loaded offers and, after them, those of the corpus as a new batch.
 
-    The existing tables are copied to the job folder first; rerunning the job starts
-    again from that copy, so the same batch is never appended twice.
+    Only the batch is written. Appending the same lines again adds nothing.
     """
+    from offerweave.plans.restart import append_once
     labels, columns = property_list(spark, tables_dir)
     out = job_dir(spark, "append_offer_batch", output_dir, tables_dir)
-    keys = replace_table(read_table(spark, tables_dir, "offer_keys"), f"{out}/keys")
-    replace_table(read_table(spark, tables_dir, "loaded_offers").select(*OFFER_COLUMNS), f"{out}/offers")
-    replace_table(spark.createDataFrame([], "line_no bigint, file string, line string, reason string"),
-                  f"{out}/quarantine")
-    base = K.largest_key(keys)
-    append_batch(spark, f"{out}/offers", f"{out}/keys", f"{out}/quarantine", _lines(spark, tables_dir),
-                 labels, columns, base)
-    return spark.read.parquet(f"{out}/offers")
+    added = append_once(spark, _lines(spark, tables_dir), out, labels, columns, read_table(spark, tables_dir, "offer_keys"))
+    return read_table(spark, tables_dir, "loaded_offers").select(*OFFER_COLUMNS).unionByName(added)
 
 
 def merge_affected_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,22 +281,21 @@ def merge_affected_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_offer_ingest(spark: SparkSession, tables_dir: str, stop_at_line: int | None = None,
-                        output_dir: str | None = None, batches: int = 4) -> DataFrame:
-    """Batched load that stops after the batch holding ``stop_at_line`` and is then restarted.
+                        output_dir: str | None = None) -> DataFrame:
+    """A load that stops after line ``stop_at_line`` and is then continued; returns its offer table.
 
-    The restart continues from the progress log, so the final offer table equals one
-    uninterrupted load. Without ``output_dir`` each call uses a fresh folder. With the
-    default ``stop_at_line`` the stop happens at the median line number.
+    The continued load starts behind the last committed line, so the tables equal those of one
+    uninterrupted load wherever it stopped. Without ``output_dir`` each call uses a fresh folder, and without
+    ``stop_at_line`` the load stops at the median line.
     """
-    from offerweave.plans.restart import resumable_ingest
-    from offerweave.sources.tables import run_dir
+    from offerweave.plans.restart import continue_load
     labels, columns = property_list(spark, tables_dir)
     out = output_dir or run_dir(spark, "resume_offer_ingest")
     lines = _lines(spark, tables_dir)
     if stop_at_line is None:
-        stop_at_line = lines.agg(F.percentile_approx("line_no", 0.5).alias("m")).first()["m"]
-    resumable_ingest(spark, lines, out, labels, columns, stop_after=stop_at_line, batches=batches)
-    return resumable_ingest(spark, lines, out, labels, columns, batches=batches)
+        stop_at_line = lines.agg(F.percentile_approx("line_no", 0.5)).first()[0] or 0
+    continue_load(spark, lines, out, labels, columns, upto=stop_at_line)
+    return continue_load(spark, lines, out, labels, columns)
 
 
 def merge_from_corpus(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerweave.operators import identifiers as ID
+from offerweave.operators.components import components
 from offerweave.plans.ingest_jobs import first_lines, line_cutoff
 from offerweave.sources import products as P
 from offerweave.sources.corpus import read_corpus
 from offerweave.sources.sinks import replace_table
-from offerweave.sources.tables import job_dir, read_table
+from offerweave.sources.tables import job_dir, read_table, scratch_removed
 
 PRODUCT_MERGE_PREFIXES: dict[str, str] = {"title": "pt", "brand": "pb", "price": "pp"}
 
@@ -21,13 +22,14 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_products(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Load product lines into ``out_dir``: products, identifiers and quarantine (overwrite)."""
-    staged = replace_table(
-        P.loaded_records(lines).select(
-            "line_no", "file", "is_loaded", "is_valid", "reasons", "id", "cluster_id", *P.TEXT_FIELDS,
-            "key_value_pairs", "identifiers", F.when(~F.col("is_loaded"), F.col("line")).alias("line"),
-        ),
-        f"{out_dir}/_staged",
-    )
+    with scratch_removed(spark):
+        staged = replace_table(
+            P.loaded_records(lines).select(
+                "line_no", "file", "is_loaded", "is_valid", "reasons", "id", "cluster_id", *P.TEXT_FIELDS,
+                "key_value_pairs", "identifiers", F.when(~F.col("is_loaded"), F.col("line")).alias("line"),
+            ),
+            f"{out_dir}/_staged",
+        )
     loaded = staged.where("is_loaded")
     products = replace_table(P.product_rows(loaded), f"{out_dir}/products")
     identifiers = replace_table(ID.explode_identifiers(loaded), f"{out_dir}/identifiers")
@@ -169,21 +171,22 @@ def shared_identifier_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def identifier_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of loaded products linked by a shared non-empty id_val."""
-    loaded = _loaded(spark, tables_dir)
-    vertices = loaded.select("id").distinct()
+    return _components(_loaded(spark, tables_dir))
+
+
+def _components(loaded: DataFrame) -> DataFrame:
     pv = ID.explode_identifiers(loaded).where(F.col("id_val") != "").select("prod_id", "id_val").distinct()
     # Each value links its products to the smallest of them: a star, not all pairs.
-    hub = pv.groupBy("id_val").agg(F.min("prod_id").alias("hub"))
-    edges = pv.join(hub, "id_val").select(F.col("prod_id").alias("src"), F.col("hub").alias("dst"))
-    labels = ID.connected_components(edges, vertices)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+    hub = pv.groupBy("id_val").agg(F.min("prod_id").alias("b"))
+    groups = components(pv.join(hub, "id_val").select(F.col("prod_id").alias("a"), "b"))
+    labels = loaded.select("id").join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return labels.join(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select("id", "component", "size")
 
 
 def cluster_split_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cluster: products, components among them, and components shared with other clusters."""
-    comps = identifier_components(spark, tables_dir)
-    products = _loaded(spark, tables_dir).select("id", "cluster_id").join(comps, "id")
+    loaded = _loaded(spark, tables_dir)
+    products = loaded.select("id", "cluster_id").join(_components(loaded), "id")
     pairs = products.groupBy("cluster_id", "component").agg(F.count(F.lit(1)).alias("n"))
     spread = pairs.groupBy("component").agg(F.count(F.lit(1)).alias("nclusters"))
     return pairs.join(spread, "component").groupBy("cluster_id").agg(

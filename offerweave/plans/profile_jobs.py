@@ -170,7 +170,7 @@ def export_offers_jdbc(spark: SparkSession, tables_dir: str, url: str | None = N
         url = f"jdbc:derby:{job_dir(spark, 'export_offers_jdbc', None, tables_dir)}/derby;create=true"
     offers = _offers(spark, tables_dir).select(*OFFER_COLUMNS)
     write_jdbc(offers, url, table, properties)
-    return read_jdbc(spark, url, table, properties)
+    return read_jdbc(spark, url, table, properties, column="key")
 
 
 def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,9 @@
-"""Restartable, batched loading of the nested-format corpus.
-
-Lines are split into ranges of line_no. Each range is loaded as one batch into
-its own partition folder (``batch=<n>``) of the key, offer and quarantine
-tables, and then a row ``(batch, last_line_no)`` is appended to a progress log.
-A restart reads the log and continues with the first batch not logged. A batch
-that was stopped half-way has no log row, so its folders are simply written
-again with overwrite: nothing is duplicated and nothing is lost. Readers take
-only logged batches.
-
-Because lines are processed in line_no order, a pair first seen in batch n gets
-its global first line as key, and keys written earlier never change.
+"""Loads in commits: they can stop anywhere and go on, and no batch is added twice.
+
+A commit takes some lines and writes their keys, offers and quarantined lines into folders of its own
+(``commit=<name>``) of three tables. Then a row with its name and last line goes into a log, and readers
+take only commits that the log names. A commit that stopped half-way has no such row and is written again
+with overwrite, so nothing is lost and nothing comes twice. Earlier rows are never copied.
 """
 
 from __future__ import annotations
@@ -20,98 +14,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerweave.operators import keys as K
-from offerweave.schemas import KEY_TABLE_SCHEMA
-
-PROGRESS_SCHEMA = "batch int, last_line_no bigint"
-PLAN_SCHEMA = "batch int, low bigint, high bigint"
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    from offerweave.sources.sinks import read_or_empty
-    return read_or_empty(spark, path, schema)
-
-
-def plan_batches(spark: SparkSession, lines: DataFrame, out: str, batches: int) -> list[tuple[int, int, int]]:
-    """Line_no ranges ``(batch, low, high]`` of the load. Ranges once stored are reused on restart;
-    lines after the last of them, which came in since, get ranges of their own.
-    Bounds are approximate quantiles of line_no; any increasing bounds work."""
-    plan = [tuple(r) for r in _read(spark, f"{out}/_plan", PLAN_SCHEMA).orderBy("batch").collect()]
-    if plan:
-        lines = lines.where(F.col("line_no") > plan[-1][2])
-    stats = lines.agg(
-        F.min("line_no").alias("lo"), F.max("line_no").alias("hi"),
-        F.percentile_approx("line_no", [i / batches for i in range(1, batches)], 10_000).alias("q"),
-    ).first()
-    if stats["lo"] is None:
-        bounds: list[int] = []
-    else:
-        inner = sorted({int(q) for q in (stats["q"] or [])})
-        bounds = [int(stats["lo"]) - 1] + [b for b in inner if stats["lo"] <= b < stats["hi"]] + [int(stats["hi"])]
-    rows = [(len(plan) + i, bounds[i], bounds[i + 1]) for i in range(len(bounds) - 1)]
-    if rows:
-        spark.createDataFrame(rows, PLAN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/_plan")
-    return plan + rows
-
-
-def committed_batch(spark: SparkSession, out: str) -> int:
-    """Largest batch number in the progress log, -1 when none."""
-    row = _read(spark, f"{out}/_progress", PROGRESS_SCHEMA).agg(F.max("batch").alias("b")).first()
-    return -1 if row["b"] is None else int(row["b"])
-
-
-def _committed_rows(spark: SparkSession, path: str, upto: int, empty_schema) -> DataFrame:
-    if upto < 0:
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(path).where(F.col("batch") <= upto).drop("batch")
-
-
-def load_batch(spark: SparkSession, batch: int, lines: DataFrame, out: str, labels: Sequence[str],
-               columns: Sequence[str]) -> None:
-    """Load one batch of lines into the ``batch=<n>`` folders and log it as committed."""
-    from offerweave.plans.ingest_jobs import offers_from_staged, stage_offer_lines
-    staged = stage_offer_lines(lines, labels, columns).persist()
-    known = _committed_rows(spark, f"{out}/keys", batch - 1, KEY_TABLE_SCHEMA)
-    new_keys = K.new_pairs_only(known, staged.where("is_record"), 0)
-    new_keys.write.mode("overwrite").parquet(f"{out}/keys/batch={batch}")
-    keys = known.unionByName(spark.read.schema(KEY_TABLE_SCHEMA).parquet(f"{out}/keys/batch={batch}"))
-    offers_from_staged(staged, keys, columns).write.mode("overwrite").parquet(f"{out}/offers/batch={batch}")
-    staged.where(~F.col("is_record")).select("line_no", "file", "line", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch}")
-    last = lines.agg(F.max("line_no").alias("m")).first()["m"]
-    spark.createDataFrame([(batch, last)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{out}/_progress")
-    staged.unpersist()
-
-
-def resumable_ingest(spark: SparkSession, lines: DataFrame, out: str, labels: Sequence[str],
-                     columns: Sequence[str], stop_after: int | None = None, batches: int = 4) -> DataFrame:
-    """Load (or continue loading) ``lines`` into ``out``; returns the committed offer table.
-
-    ``stop_after`` stops the run once the batch holding that line_no has committed,
-    as a crash after that point would. Calling again continues the load.
+from offerweave.plans.ingest_jobs import offers_from_staged, stage_offer_lines
+from offerweave.schemas import KEY_TABLE_SCHEMA, OFFER_TABLE_SCHEMA, QUARANTINE_SCHEMA
+from offerweave.sources.sinks import read_or_empty, replace_table
+
+TABLES = {"keys": KEY_TABLE_SCHEMA, "offers": OFFER_TABLE_SCHEMA, "quarantine": QUARANTINE_SCHEMA}
+
+
+def commits(spark: SparkSession, out: str) -> dict[str, int]:
+    """Last line of each logged commit, by name; one small row for each."""
+    return {r["name"]: r["last_line_no"] for r in read_or_empty(spark, f"{out}/_log", "name string, last_line_no bigint").collect()}
+
+
+def committed(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The rows of ``keys``, ``offers`` or ``quarantine`` from all logged commits."""
+    paths = [f"{out}/{table}/commit={name}" for name in commits(spark, out)]
+    return spark.read.schema(TABLES[table]).parquet(*paths) if paths else spark.createDataFrame([], TABLES[table])
+
+
+def commit_lines(spark: SparkSession, lines: DataFrame, out: str, name: str, labels: Sequence[str], columns: Sequence[str],
+                 base_keys: DataFrame | None = None, offset: int = 0) -> None:
+    """Load ``lines`` as the commit ``name``. Pairs known from ``base_keys`` or earlier commits keep their
+    keys, new ones get ``offset`` plus their first line."""
+    staged = replace_table(stage_offer_lines(lines, labels, columns), f"{out}/_staged")
+    records = staged.where("is_record")
+    known = committed(spark, out, "keys")
+    if base_keys is not None:
+        known = known.unionByName(base_keys.select("key", *K.PAIR))
+    new = replace_table(K.new_pairs_only(known, records, offset), f"{out}/keys/commit={name}")
+    # A pair that the key table holds twice keeps its first key.
+    keys = known.unionByName(new).groupBy(*K.PAIR).agg(F.min("key").alias("key"))
+    replace_table(offers_from_staged(staged.where("is_record"), keys, columns), f"{out}/offers/commit={name}")
+    replace_table(staged.where("NOT is_record").select("line_no", "file", "line", "reason"), f"{out}/quarantine/commit={name}")
+    log = staged.agg(F.lit(name).alias("name"), F.max("line_no").alias("last_line_no"))
+    log.coalesce(1).write.mode("append").parquet(f"{out}/_log")
+
+
+def continue_load(spark: SparkSession, lines: DataFrame, out: str, labels: Sequence[str], columns: Sequence[str],
+                  upto: int | None = None, parts: int = 2) -> DataFrame:
+    """Load the lines after the last committed one, or those of them up to line ``upto``; returns the offer table.
+
+    They are committed in about ``parts`` ranges of line numbers, in order, so that a pair's key is its
+    first line whatever the ranges are. A range is named after the line that it follows.
+    """
+    last = max((n for n in commits(spark, out).values() if n is not None), default=None)
+    rest = lines if last is None else lines.where(F.col("line_no") > last)
+    rest = rest if upto is None else rest.where(F.col("line_no") <= upto)
+    ends = rest.agg(F.percentile_approx("line_no", [(i + 1) / parts for i in range(parts)], 10_000)).first()[0] or []
+    for end in sorted(set(ends)):
+        part = rest.where(F.col("line_no") <= end)
+        part = part if last is None else part.where(F.col("line_no") > last)
+        commit_lines(spark, part, out, "first" if last is None else f"after-{last}", labels, columns)
+        last = end
+    return committed(spark, out, "offers")
+
+
+def append_once(spark: SparkSession, lines: DataFrame, out: str, labels: Sequence[str], columns: Sequence[str],
+                base_keys: DataFrame) -> DataFrame:
+    """Add a batch of lines to what ``out`` holds, unless a batch with the same lines is there; returns the offers of all batches.
+
+    ``base_keys`` is the key table of the offers loaded before the first batch.
     """
-    plan = plan_batches(spark, lines, out, batches)
-    done = committed_batch(spark, out)
-    for batch, low, high in plan:
-        if batch <= done:
-            continue
-        part = lines.where((F.col("line_no") > F.lit(low)) & (F.col("line_no") <= F.lit(high)))
-        load_batch(spark, batch, part, out, labels, columns)
-        done = batch
-        if stop_after is not None and high >= stop_after:
-            break
-    return committed_offers(spark, out)
-
-
-def committed_offers(spark: SparkSession, out: str) -> DataFrame:
-    """The offer table made of every logged batch."""
-    done = committed_batch(spark, out)
-    if done < 0:
-        from offerweave.schemas import OFFER_TABLE_SCHEMA
-        return spark.createDataFrame([], OFFER_TABLE_SCHEMA)
-    return spark.read.parquet(f"{out}/offers").where(F.col("batch") <= done).drop("batch")
-
-
-def committed_keys(spark: SparkSession, out: str) -> DataFrame:
-    done = committed_batch(spark, out)
-    return _committed_rows(spark, f"{out}/keys", done, KEY_TABLE_SCHEMA)
+    n, total = lines.agg(F.count("*"), F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)"))).first()
+    name = f"batch-{n}-{total or 0}"
+    if n and name not in commits(spark, out):
+        largest = max(K.largest_key(base_keys), K.largest_key(committed(spark, out, "keys")))
+        commit_lines(spark, lines, out, name, labels, columns, base_keys, largest)
+    return committed(spark, out, "offers")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from offerweave.functions import json as J
 from offerweave.schemas import PRODUCT_FIELDS
+from offerweave.sources.tables import stored
 
 TEXT_FIELDS = ("category", "title", "description", "brand", "price", "specTableContent")
 
@@ -84,9 +85,10 @@ def loaded_records(lines: DataFrame) -> DataFrame:
 
     A line whose id an earlier line has loaded gets the further reason 'repeated_id'. The
     smallest line per id is one aggregation with map-side combining, so an id repeated on
-    many lines costs one row per task before the shuffle.
+    many lines costs one row per task before the shuffle. Parsed lines are stored, so that each is
+    parsed once.
     """
-    c = classify_product_lines(lines)
+    c = stored(classify_product_lines(lines), "parsed_products")
     firsts = c.where("is_valid").groupBy("id").agg(F.min("line_no").alias("__first"))
     repeated = F.coalesce(F.col("__first") < F.col("line_no"), F.lit(False))
     return c.join(firsts, "id", "left").withColumns({

@@ -6,6 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from offerweave.operators.ranking import global_row_number
+from offerweave.sources.tables import scratch_removed, stored
 
 JDBC_BATCH_SIZE = 1024
 SLOTS = 3  # versions of a snapshot on disk
@@ -21,11 +25,6 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the Parquet table at ``path``; each write commits as a unit."""
-    df.write.mode("append").parquet(path)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``, or an empty table of ``schema`` when nothing was written yet."""
     try:
@@ -84,25 +83,24 @@ def read_snapshot(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                batch_size: int = JDBC_BATCH_SIZE) -> None:
-    """Replace ``table`` in a relational database with the rows of ``df``.
+    """Replace ``table`` in a relational database with the rows of ``df``, ``batch_size`` in each transaction.
 
-    Each task inserts its rows in batches of ``batch_size`` statements and commits
-    per batch-sized transaction; the table is dropped and recreated first, so a
-    rerun replaces earlier contents.
+    Spark commits once for each partition, so the rows are numbered and dealt into partitions of
+    ``batch_size`` rows. The table is dropped and created first; a rerun replaces earlier contents.
     """
-    props = dict(properties or {})
-    (
-        df.write.format("jdbc")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("batchsize", str(batch_size))
-        .option("isolationLevel", "READ_COMMITTED")
-        .options(**props)
-        .mode("overwrite")
-        .save()
-    )
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a database table back as a DataFrame."""
-    return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {})).load()
+    with scratch_removed(df.sparkSession):
+        numbered = stored(global_row_number(df, df.columns[:1], "__row"), "numbered")
+        batches = -(-numbered.count() // batch_size) or 1
+        part = F.floor((F.col("__row") - 1) / batch_size).cast("int")
+        numbered.repartitionById(batches, part).drop("__row").write.jdbc(
+            url, table, "overwrite", {"isolationLevel": "READ_COMMITTED", "batchsize": str(batch_size)} | (properties or {}))
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              column: str | None = None) -> DataFrame:
+    """Read a database table; with a whole-number ``column`` in as many ranges of it as Spark has cores."""
+    whole = spark.read.jdbc(url, table, properties=properties)
+    if column is None or (span := whole.agg(F.min(column), F.max(column)).first())[0] is None:
+        return whole
+    return spark.read.jdbc(url, table, column=column, lowerBound=span[0], upperBound=span[1] + 1,
+                           numPartitions=spark.sparkContext.defaultParallelism, properties=properties)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offerweave.functions.json import parse_object
+from offerweave.functions.json import accept_repeated_keys, parse_object
 from offerweave.operators import keys as K
 from offerweave.schemas import KEY_TABLE_SCHEMA, MERGE_PREFIXES, OFFER_TABLE_SCHEMA
 
@@ -59,6 +59,7 @@ def ingest_offer_stream(lines: DataFrame, out: str, labels: Sequence[str], colum
     the quarantined lines.
     """
     from offerweave.plans.ingest_jobs import offers_from_staged, stage_offer_lines
+    accept_repeated_keys(lines.sparkSession)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

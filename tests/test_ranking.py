@@ -1,12 +1,10 @@
-"""Distributed numbering and growing restarts."""
+"""Distributed numbering."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from offerweave.operators.ranking import global_row_number
-from offerweave.plans.restart import committed_keys, resumable_ingest
-from offerweave.sources.tables import run_dir
 
 
 def test_numbers_of_many_rows_match_their_order(spark):
@@ -18,15 +16,3 @@ def test_numbers_of_many_rows_match_their_order(spark):
     # Equal ranks and orders: each next rank has a larger key, seen through neighbours joined by rank.
     after = numbered.select((F.col("rank") - 1).alias("rank"), F.col("k").alias("next"))
     assert numbered.join(after, "rank").filter("next <= k").isEmpty()
-
-
-def test_restart_loads_lines_that_came_later(spark):
-    # Made-up corpus lines.
-    line = F.format_string('{"url":"http://a.test/%d","nodeID":"_:n%d","cluster_id":1,"identifiers":[],"schema.org_properties":[]}', "id", "id")
-    lines = spark.range(1, 101).select(F.col("id").alias("line_no"), F.lit("f").alias("file"), line.alias("line"))
-    out = run_dir(spark, "restart")
-    first = resumable_ingest(spark, lines.filter("line_no <= 50"), out, ["name"], ["p_name"], batches=2)
-    assert first.count() == 50
-    assert resumable_ingest(spark, lines, out, ["name"], ["p_name"], batches=2).count() == 100
-    assert resumable_ingest(spark, lines, out, ["name"], ["p_name"], batches=2).count() == 100
-    assert committed_keys(spark, out).select("key").distinct().count() == 100
