@@ -24,16 +24,23 @@ from offerweave.sources.tables import read_table
 
 BLOCK = 32
 SHINGLE = 5
+WORD = re.compile(r"[^\W_]+")
 HIT = "item_id long, first_word long, score double, question_overlap double, answer_overlap double"
 
 
+def split_words(text: str) -> list[str]:
+    """Runs of letters and digits in lower case, so that punctuation and quotation marks make no difference."""
+    return WORD.findall(text.lower())
+
+
 def split_item(text: str) -> tuple[list[str], list[str]]:
     """Question and answer of an item: the answer is its last line, or its last sentence."""
     head, _, tail = text.strip().rpartition("\n")
     if not head:
         parts = re.split(r"(?<=[.!?])\s+", text.strip())
         head, tail = " ".join(parts[:-1]), parts[-1]
-    return (head.lower().split(), tail.lower().split()) if head.split() else (tail.lower().split(), [])
+    question, answer = split_words(head), split_words(tail)
+    return (question, answer) if question else (answer, [])
 
 
 def _shingles(words: list[str]) -> set[tuple[str, ...]]:
@@ -44,7 +51,7 @@ class ItemIndex:
     """BM25 postings over word pairs, in blocks with their largest weight."""
 
     def __init__(self, items: Iterable[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -> None:
-        texts = {i: t for i, t in items if i is not None and t and len(t.split()) > 1}
+        texts = {i: t for i, t in items if i is not None and len(split_words(t or "")) > 1}
         self.ids = sorted(texts)
         self.parts = [split_item(texts[i]) for i in self.ids]
         pairs = [Counter(zip(words, words[1:])) for words in (q + a for q, a in self.parts)]
@@ -99,7 +106,7 @@ class ItemIndex:
         Passages are twice as long as the longest item and start at every such length, so each
         stretch of an item's length lies whole in one of them.
         """
-        words = (text or "").lower().split()
+        words = split_words(text or "")
         highest = self.highest
         places = [i for i, pair in enumerate(zip(words, words[1:])) if pair in highest]
         passages = defaultdict(list)

@@ -19,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,29 +39,45 @@ def _encoder(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encod
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+@lru_cache(maxsize=1)
+def _slow_encoder(tokenizer: bytes) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_buffer(tokenizer)
+
+
 def added_tokens(tokenizer: bytes) -> dict[str, int]:
     """Ids of the texts that a tokenizer's JSON file adds to its vocabulary as whole tokens."""
     return {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]}
 
 
 def token_pieces(docs: DataFrame, ranks: bytes, window: int = WINDOW, with_ids: bool = True,
-                 added: dict[str, int] | None = None) -> DataFrame:
+                 tokenizer: bytes | None = None) -> DataFrame:
     """Tokenize ``text`` and cut it into pieces of at most ``window`` ids.
 
-    ``ranks`` is the content of a byte-level BPE rank file; texts in ``added`` are one token each,
-    wherever they stand. Each document's ids end with one
+    ``ranks`` is the content of a byte-level BPE rank file and ``tokenizer`` that of the same vocabulary's JSON
+    file. Texts that the latter adds are one token each, wherever they stand, and it encodes the texts
+    that the faster encoder refuses, such as a million spaces. Each document's ids end with one
     end mark, so null and empty texts give one piece with that mark alone. Per piece: ``doc_id``,
     ``start``, ``length``, ``ids_crc32`` over little-endian unsigned 32-bit ids, ``doc_tokens``
     and, unless ``with_ids`` is false, the ``ids`` in that form.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, tuple((added or {}).items())))  # a vocabulary file: under 2 MB
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, tokenizer))  # vocabulary files: a few MB
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(*shared.value)
+        ranks, tokenizer = shared.value
+        encoder = _encoder(ranks, tuple(added_tokens(tokenizer).items()) if tokenizer else ())
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoder.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                if tokenizer is None:
+                    raise
+                return np.array(_slow_encoder(tokenizer).encode(text, add_special_tokens=False).ids, np.uint32)
+
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(encode(text or ""), END_ID).astype("<u4")
                 for start in range(0, len(ids), window):
                     raw = ids[start:start + window].tobytes()
                     out.append((doc_id, start, len(raw) // 4, zlib.crc32(raw), len(ids), raw if with_ids else None))
@@ -150,7 +167,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     """The pieces of ``docs`` with their places, tokenized by ``byte_bpe_50k``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks, open(os.path.join(folder, "byte_bpe_50k.json"), "rb") as tokenizer:
-        pieces = token_pieces(docs, ranks.read(), with_ids=False, added=added_tokens(tokenizer.read())).drop("ids")
+        pieces = token_pieces(docs, ranks.read(), with_ids=False, tokenizer=tokenizer.read()).drop("ids")
     pieces = stored(pieces, "pieces")
     return pack(pieces).select(
         "doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerweave.sources.tables import read_table, stored
+from offerweave.sources.tables import job_dir, read_table, stored
 
 SLOTS = 4096
 
@@ -32,9 +32,11 @@ def with_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     )
 
 
-def slot_sizes(placed: DataFrame) -> DataFrame:
-    """Rows and bytes of each virtual slot in use; at most one row per slot."""
-    return placed.groupBy("virtual_slot").agg(F.sum("size").alias("slot_bytes"), F.count("*").alias("slot_rows"))
+def slot_sizes(placed: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """Rows and bytes of every virtual slot, 0 for empty ones, so that a map has a place for later rows too."""
+    used = placed.groupBy("virtual_slot").agg(F.sum("size").alias("slot_bytes"), F.count("*").alias("slot_rows"))
+    every = placed.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    return every.join(used, "virtual_slot", "left").fillna(0, ["slot_bytes", "slot_rows"])
 
 
 def slot_map(sizes: DataFrame, shards: int, current: DataFrame | None = None) -> DataFrame:
@@ -42,7 +44,7 @@ def slot_map(sizes: DataFrame, shards: int, current: DataFrame | None = None) ->
 
     Without ``current``, slots go in descending size to the shard with the fewest bytes.
     With the map of an earlier version, a shard below ``shards`` first keeps its largest slots
-    up to the mean load, and only the others are dealt out anew. Empty input gives an empty map.
+    up to the mean load, and only the others are dealt out anew.
     """
     total = F.sum("slot_bytes").over(Window.partitionBy())
     if current is None:
@@ -75,6 +77,18 @@ def slot_map(sizes: DataFrame, shards: int, current: DataFrame | None = None) ->
     )
 
 
+def store_map(mapped: DataFrame, folder: str) -> None:
+    """Store a map as its version below ``folder``; earlier versions stay."""
+    mapped.write.partitionBy("version").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+
+
+def stored_map(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """The map of a version that :func:`store_map` stored below ``folder``, the newest by default."""
+    maps = spark.read.schema("virtual_slot int, shard int, version int").parquet(folder)
+    version = maps.agg(F.max("version")).first()[0] if version is None else version
+    return maps.filter(F.col("version") == version).select("version", "virtual_slot", "shard")
+
+
 def assign_shards(placed: DataFrame, sizes: DataFrame, mapped: DataFrame) -> DataFrame:
     """Add ``shard`` and ``slot``, the record's position in its shard, gapless from 0.
 
@@ -101,7 +115,9 @@ def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> D
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     placed = stored(with_slots(docs).drop("text"), "slotted")
     sizes = slot_sizes(placed)
-    mapped = stored(slot_map(sizes, shards), "slot_map")
+    folder = f"{job_dir(spark, 'shard_documents', None, tables_dir)}/slot_map"
+    store_map(slot_map(sizes, shards), folder)
+    mapped = stored_map(spark, folder, version=1)
     return assign_shards(placed, sizes, mapped).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",

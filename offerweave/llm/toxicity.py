@@ -3,7 +3,7 @@
 Word beginnings that labelled documents use almost only when they are toxic form a lexicon,
 held as a trie. A Levenshtein automaton runs along the trie's branches and so finds terms
 that are misspelled by one edit without comparing a word with every term. Each hit is then
-read in its context: inside quotation marks or after a reporting word it counts as quoted.
+read in its context: between quotation marks, or after a word that announces speech, it counts as quoted.
 A logistic model over the counts of direct, misspelled and quoted hits gives the score.
 """
 
@@ -26,6 +26,7 @@ EDGE_MARKS = ".,;:!?()[]{}<>*_~-–—…|\"'“”„«»‘’"
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 #: Words that announce someone else's speech.
 REPORTING = frozenset("said says wrote writes called quoted quote word term slur sagte schrieb dit écrit dijo escribió".split())
+END = "\0"  # behind a term that must be a whole word
 HITS = ("direct", "misspelled", "quoted")
 _COUNTS = "direct long, misspelled long, quoted long, terms array<string>"
 
@@ -55,7 +56,7 @@ class Lexicon:
         """Advance all states ``(trie node, edits)`` of the automaton over the word's characters."""
         found = None
         states = [(self.root, 0)]
-        for at, c in enumerate(word + "\0"):
+        for at, c in enumerate(word + END):
             # A missing character moves along the trie without reading the word.
             states += [(child, 1) for node, edits in states if not edits for k, child in node.items() if k != "term"]
             after = []
@@ -72,26 +73,44 @@ class Lexicon:
                     after += [(child, 1) for k, child in node.items() if k not in (c, "term")]  # another one
             states = after
             if not states:
-                break
-        return found
+                return found
+        return next(((node["term"], 0) for node, edits in states if not edits and "term" in node), found)
 
     def hits(self, text: str | None, window: int = 8) -> tuple[int, int, int, list[str]]:
         """Direct, misspelled and quoted hits of a text, and the terms found."""
-        words, counts, terms = (text or "").lower().split(), Counter(), []
+        words, counts, terms, spoken = (text or "").lower().split(), Counter(), [], None
         for i, word in enumerate(words):
             found = self.match(word)
             if not found:
                 continue
-            before, after = words[max(0, i - window):i + 1], words[i:i + window + 1]
-            spoken = any(w[0] in OPENING for w in before) and any(w.rstrip(".,;:!?")[-1:] in tuple(CLOSING) for w in after)
-            told = any(w.strip(EDGE_MARKS) in REPORTING for w in before[-4:-1])
-            counts["quoted" if spoken or told else "misspelled" if found[1] else "direct"] += 1
-            terms.append(found[0])
+            spoken = quotations(words, window) if spoken is None else spoken
+            told = any(w.strip(EDGE_MARKS) in REPORTING and (w[-1] == ":" or after[0] in OPENING)
+                       for w, after in zip(words[max(0, i - 3):i], words[max(0, i - 3) + 1:i + 1]))
+            counts["quoted" if i in spoken or told else "misspelled" if found[1] else "direct"] += 1
+            terms.append(found[0].rstrip(END))
         return counts["direct"], counts["misspelled"], counts["quoted"], sorted(set(terms))
 
 
+def quotations(words: list[str], window: int) -> set[int]:
+    """Places of the words between two quotation marks that belong together, at most ``window`` from both.
+
+    Marks pair in order: a closing one ends the quotation that is open, and what follows is outside.
+    """
+    inside, start = set(), None
+    for i, word in enumerate(words):
+        if start is None and word[0] in OPENING:
+            start = i
+        if start is not None and word.rstrip(".,;:!?")[-1:] in CLOSING and (i > start or len(word) > 1):
+            if word.rstrip(".,;:!?"):
+                inside.update(range(max(start, i - window), min(i, start + window) + 1))
+                start = None
+    return inside
+
+
 def learn_terms(labelled: DataFrame, shortest: int = 4, longest: int = 12, max_terms: int = 5_000) -> list[str]:
-    """Word beginnings that mark ``toxic`` texts, strongest first and none inside another.
+    """Words and their beginnings that mark ``toxic`` texts, strongest first and none inside another.
+
+    Beginnings have ``shortest`` to ``longest`` letters; shorter words count as wholes, longer ones also.
 
     The evidence for a term is the log-likelihood ratio of its documents against the share of
     toxic documents; it must exceed what the best of all candidates reaches by chance.
@@ -101,8 +120,9 @@ def learn_terms(labelled: DataFrame, shortest: int = 4, longest: int = 12, max_t
         for rows in batches:
             counts = {0: Counter(), 1: Counter()}
             for text, toxic in zip(rows["text"], rows["toxic"]):
-                words = {w.strip(EDGE_MARKS)[:longest] for w in (text or "").lower().split()}
-                counts[toxic].update({w[:n] for w in words for n in range(shortest, len(w) + 1)})
+                words = {w.strip(EDGE_MARKS) for w in (text or "").lower().split()} - {""}
+                counts[toxic].update({w[:n] for w in words for n in range(shortest, min(len(w), longest) + 1)})
+                counts[toxic].update(w + END if len(w) < shortest else w for w in words if not shortest <= len(w) <= longest)
             for toxic, found in filter(lambda kind: kind[1], counts.items()):
                 yield pd.DataFrame({"term": list(found), "toxic": toxic, "n": list(found.values())})
 

@@ -76,7 +76,7 @@ def test_repeated_line_across_partitions(spark):
     assert [r.doc_id for r in dropped] == [0]
 
 
-def test_shards_balance_and_number_their_rows(docs, no_docs, spark):
+def test_shards_balance_and_number_their_rows(docs, no_docs, spark, tmp_path):
     many = docs.unionByName(spark.range(100, 3_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), F.col("id").cast("int") % 90).alias("text"), F.lit("z").alias("size")))
     placed = sharding.with_slots(many)
     sizes = sharding.slot_sizes(placed)
@@ -94,7 +94,14 @@ def test_shards_balance_and_number_their_rows(docs, no_docs, spark):
     assert {r.version for r in grown} == {2} and {r.shard for r in grown} == set(range(5))
     held = {r.virtual_slot: r.slot_bytes for r in sizes.collect()}
     assert sum(held[r.virtual_slot] for r in grown if before[r.virtual_slot] != r.shard) < 0.25 * sum(held.values())
-    assert sharding.slot_map(sharding.slot_sizes(sharding.with_slots(no_docs)), 4).count() == 0
+    empty = sharding.slot_map(sharding.slot_sizes(sharding.with_slots(no_docs)), 4)
+    assert empty.count() == sharding.SLOTS
+    # Rows that come later find a slot in any stored version of the map.
+    for version, mapped in enumerate((empty, sharding.slot_map(sizes, 5, empty)), 1):
+        sharding.store_map(mapped, f"{tmp_path}/map")
+        found = sharding.stored_map(spark, f"{tmp_path}/map")
+        assert found.first().version == version and sharding.assign_shards(placed, sizes, found).count() == many.count()
+    assert sharding.stored_map(spark, f"{tmp_path}/map", 1).first().version == 1
 
 
 def test_text_statistics(docs, texts):
@@ -299,3 +306,45 @@ def test_articles_are_judged_like_the_rest_of_the_page(spark):
     assert page_texts(spark, boxed) == [prose(i, 9) for i in range(40)]
     story = "<body><div><p>The story</p></div><div class=comments><article>A comment</article></div></body>"
     assert page_texts(spark, [story]) == ["The story"]
+
+
+def test_leaks_are_found_whatever_the_punctuation(spark):
+    item = prose(9, 30) + ".\n" + prose(10, 4)
+    question, answer = item.split("\n")
+    texts = [f'Q: "{question}"? A: "{answer}".', f"{prose(11, 40)} ({question.replace(' ', ', ')}) - {answer}!", question, prose(12, 90)]
+    found = decontamination.contaminated(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(1, item), (2, None), (3, "?!")], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (1, 1)}
+
+
+def test_quotation_marks_pair_in_order(spark):
+    # Made-up insults.
+    lexicon = toxicity.Lexicon(["blorgface", "zug\0"])
+    for text, counts in {
+        '"Hello" you blorgface, "bye"': (1, 0, 0), 'They wrote "you blorgface" twice': (0, 0, 1), "my term paper: blorgface you": (1, 0, 0),
+        "she said: blorgface": (0, 0, 1), 'a " blorgface " b blorgface': (1, 0, 1), "you zug!": (1, 0, 0), "you zugs, zu": (0, 0, 0),
+    }.items():
+        assert lexicon.hits(text)[:3] == counts, text
+    rows = [(("zug " if i % 3 == 0 else "") + prose(i, 20), int(i % 3 == 0)) for i in range(90)]
+    assert toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int")) == ["zug\0"]
+
+
+def test_a_million_spaces_are_packed(spark):
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = tokenizers.Tokenizer.from_str(file.read())
+    pieces = packing.packed_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for i, text in enumerate(texts):
+        ids = [*encoder.encode(text, add_special_tokens=False).ids, packing.END_ID]
+        for r in (r for r in pieces if r.doc_id == i):
+            assert r.doc_tokens == len(ids) and r.ids_crc32 == zlib.crc32(struct.pack(f"<{r.length}I", *ids[r.start:r.start + r.length]))
+
+
+def test_repeated_rows_score_once(spark):
+    docs = spark.createDataFrame([(i, prose(i, 30), i > 2, "a") for i in (1, 2, 3, 4, 5, 1)], "doc_id long, text string, train boolean, kind string")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    found = {r.doc_id: r for r in lattice_scoring.score_texts(docs, model, rounds=1).collect()}
+    once = {r.doc_id: r for r in lattice_scoring.score_texts(docs.dropDuplicates(), model, rounds=1).collect()}
+    assert len(found) == 5 and all(math.isclose(found[i].score, once[i].score) and found[i][:4] == once[i][:4] for i in once)
