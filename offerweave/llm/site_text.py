@@ -1,10 +1,11 @@
 """Main text of web pages, found with a style tree of each site.
 
 The pages of one host are merged into a tree whose nodes are elements with the same tag,
-class and place. A node whose content repeats from page to page has low entropy and is page
-furniture, whatever it is called; a node that says something new on every page is content.
-Branches below a threshold are cut from each page. Hosts with few pages use the tree of all
-hosts. Elements that HTML itself declares as navigation, footers or forms, or that are named so,
+class and place. A node's importance comes from the entropy of its content and, to a smaller part,
+of its presentation, the elements inside it: what repeats from page to page is page furniture,
+whatever it is called, and what is new on every page is content. Branches below a threshold are cut
+from each page. A heading belongs to what it heads and is cut only with the branch around it. Hosts
+with few pages use what repeats from host to host. Elements that HTML itself declares as navigation, footers or forms, or that are named so,
 are furniture as well. An article is judged like everything else on the page; it only weakens what
 names around it say.
 """
@@ -34,6 +35,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strong sub sup time tt u var wbr".split())
 FURNITURE = frozenset("head nav header footer aside form button dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption legend summary".split())
+PRESENTATION = 0.1  # its weight in the importance of a node with elements inside
 #: Elements that make even an article furniture, such as a teaser in a side column.
 AROUND_ARTICLE = frozenset("nav footer aside".split())
 #: Words in class, id and role that name menus, notices, adverts and reader comments.
@@ -140,47 +143,56 @@ def main_text(page: str | None, cut: frozenset[int]) -> str:
     """The page's text without declared furniture and without the branches in ``cut``."""
     return " ".join(
         text for element, text in blocks(page)
-        if not element or not element.furniture and not any(e.key in cut for e in element.path()))
+        if not element or not element.furniture and not any(e.key in cut and e.tag not in HEADINGS for e in element.path()))
+
+
+def page_nodes(page: str | None) -> tuple[int, dict[int, int], dict[int, int]]:
+    """Hashes of a page's text, of the texts in each path, and of the elements in each path that has any."""
+    content, inside, met = defaultdict(int), defaultdict(int), set()
+    found = blocks(page)
+    for element, text in found:
+        if element:
+            own = _number(text)
+            for e in element.path():  # texts and elements in order, as one number
+                content[e.key] = (content[e.key] * 1_000_003 + own) & (1 << 63) - 1
+                if e.outer and e not in met:
+                    met.add(e)
+                    inside[e.outer.key] = (inside[e.outer.key] * 1_000_003 + e.key) & (1 << 63) - 1
+    return _number("\n".join(text for _, text in found)), content, inside
 
 
 def style_tree(pages: DataFrame, threshold: float = 0.6, min_pages: int = 30) -> DataFrame:
-    """Per ``host`` the branches to ``cut``: paths whose content has an entropy under ``threshold``.
+    """Per ``host`` the branches to ``cut``: paths with an importance under ``threshold``.
 
-    ``pages`` has ``host`` and ``html``. The entropy of a node's content over the pages that have it
+    ``pages`` has ``host`` and ``html``. The entropy of what a node holds over the pages that have it
     is divided by its largest possible value, that of a node which never repeats. Pages of
     a host with the same text count once, since copies say nothing about what repeats from page to
-    page. Nodes on fewer than ``min_pages`` pages are not judged. The row with a null host is the tree of all hosts,
-    made of nodes on at least a hundredth of all pages.
+    page. Nodes on fewer than ``min_pages`` pages are not judged, and hosts without a judged node have no
+    row; a host where nothing repeats has an empty one. The row with a null host is for them: there
+    each host counts once for everything that it shows, so only what many hosts have in common is cut.
     """
 
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
             for host, page in zip(rows["host"], rows["html"]):
-                content, found = defaultdict(int), blocks(page)
-                whole = _number("\n".join(text for _, text in found))
-                for element, text in found:
-                    if element:
-                        own = _number(text)
-                        for e in element.path():  # the texts of an element in order, as one number
-                            content[e.key] = (content[e.key] * 1_000_003 + own) & (1 << 63) - 1
-                out += [(host, whole, path, number) for path, number in content.items()]
-            yield pd.DataFrame(out, columns=["host", "page", "path", "content"])
+                whole, content, inside = page_nodes(page)
+                out += [(host, whole, path, False, number) for path, number in content.items()]
+                out += [(host, whole, path, True, number) for path, number in inside.items()]
+            yield pd.DataFrame(out, columns=["host", "page", "path", "elements", "held"])
 
+    node = ["host", "path", "elements"]
     seen = stored(
-        pages.select("host", "html").mapInPandas(nodes, "host string, page long, path long, content long").distinct()
-        .groupBy("host", "path", "content").count(), "page_nodes")
-    everywhere = seen.groupBy("path", "content").agg(F.sum("count").alias("count")).select(
-        F.lit(None).cast("string").alias("host"), "path", "content", "count")
+        pages.select("host", "html").mapInPandas(nodes, "host string, page long, path long, elements boolean, held long").distinct()
+        .groupBy(*node, "held").count(), "page_nodes")
+    everywhere = seen.groupBy("path", "elements", "held").agg(F.count("*").alias("count")).withColumn("host", F.lit(None).cast("string"))
     n = F.sum("count")
-    judged = seen.filter(F.col("host").isNotNull()).unionByName(everywhere).groupBy("host", "path").agg(
-        n.alias("n"), ((F.log(n) - F.sum(F.col("count") * F.log("count")) / n) / F.log(n)).alias("entropy"))
-    largest = judged.filter("host is null").agg(F.max("n").alias("most"))
-    return (
-        judged.join(F.broadcast(largest)).filter((F.col("n") >= min_pages) & (F.col("entropy") < threshold))
-        .filter(F.col("host").isNotNull() | (F.col("n") >= 0.01 * F.col("most")))
-        .groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("cut"))
-    )
+    entropy = F.try_divide(F.log(n) - F.sum(F.col("count") * F.log("count")) / n, F.log(n))
+    judged = seen.filter("host is not null").unionByName(everywhere).groupBy(*node).agg(n.alias("n"), entropy.alias("entropy")).filter(F.col("n") >= min_pages)
+    content, elements = (F.max(F.when(F.col("elements") == of, F.col("entropy"))) for of in (False, True))
+    importance = F.coalesce((1 - PRESENTATION) * content + PRESENTATION * elements, content)
+    return judged.groupBy("host", "path").agg(importance.alias("importance")).groupBy("host").agg(
+        F.sort_array(F.collect_list(F.when(F.col("importance") < threshold, F.col("path")))).alias("cut"))
 
 
 def extract_text(pages: DataFrame, threshold: float = 0.6, min_pages: int = 30) -> DataFrame:

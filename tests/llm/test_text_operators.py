@@ -308,6 +308,22 @@ def test_articles_are_judged_like_the_rest_of_the_page(spark):
     assert page_texts(spark, [story]) == ["The story"]
 
 
+def test_hosts_keep_what_only_other_hosts_repeat(spark):
+    # Made-up pages: what one site repeats in a place is the story in the same place of others.
+    rows = [(i, f"http://a.test/{i}", f"<body><div>Always here</div><p>{prose(i, 9)}</p></body>") for i in range(200)]
+    rows += [(i, f"http://b.test/{i}", f"<body><div>{prose(i, 9)}</div></body>") for i in range(200, 240)]
+    rows += [(i, f"http://c.test/{i}", f"<body><div>{prose(i, 9)}</div></body>") for i in range(240, 245)]
+    found = site_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: prose(i, 9) for i in range(245)}
+
+
+def test_repeated_headings_stay_with_their_sections(spark):
+    # Made-up recipes.
+    recipe = "<article><h2>Ingredients</h2><ul><li>{}</ul><h2>Method</h2><p>{}</p></article><div><h3>More</h3><p>of the same</p></div>"
+    texts = page_texts(spark, [recipe.format(prose(i, 5), prose(i + 50, 9)) for i in range(40)])
+    assert texts == [f"Ingredients {prose(i, 5)} Method {prose(i + 50, 9)}" for i in range(40)]
+
+
 def test_leaks_are_found_whatever_the_punctuation(spark):
     item = prose(9, 30) + ".\n" + prose(10, 4)
     question, answer = item.split("\n")
