@@ -14,15 +14,25 @@ from offerweave.llm import decontamination, line_dedup, near_copies, packing, to
 from offerweave.sources.tables import read_table, stored
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but id and text renamed, so that no result of a stage takes their place."""
+    return docs.select(*[F.col(c) if c in ("doc_id", "text") else F.col(c).alias(f"__{c}") for c in docs.columns])
+
+
+def _back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that :func:`_aside` renamed, under their own names."""
+    return docs.select(*[F.col(c) if c in ("doc_id", "text") else F.col(f"__{c}").alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score below one half for toxicity."""
     model = toxicity.fit(docs, read_table(spark, tables_dir, "labels"))
-    return model.score(docs, with_text=True).filter("score < 0.5").select(*docs.columns)
+    return _back(model.score(_aside(docs), with_text=True).filter("score < 0.5"), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without lines that an earlier document has; ``n_chars`` follows the text."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    kept = _back(line_dedup.drop_repeated_lines(_aside(docs)), docs.columns)
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
