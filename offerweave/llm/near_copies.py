@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from offerweave.llm.common import ascii_lower
 from offerweave.operators.components import components
-from offerweave.sources.tables import read_table, stored
+from offerweave.sources.tables import discard, read_table, stored
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 MASK = (1 << 64) - 1
@@ -191,17 +191,23 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
 
     texts = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), ascii_lower(F.col("text")).alias("text"))
     signed = stored(texts.mapInPandas(sign, "doc_id long, n_shingles long, print binary, keys array<long>"), "signed")
+    prints = stored(signed.drop("keys"), "prints")
     copies = stored(
-        signed.filter("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "copies")
+        prints.filter("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "copies")
     firsts = copies.select(F.col("first").alias("doc_id")).distinct()
 
     keyed = signed.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
     edges, sets = None, None
     for level in range(LEVELS):
-        order = F.struct(F.xxhash64("doc_id", F.lit(level)), "doc_id")
-        pivots = keyed.groupBy("key").agg(F.min(order)["doc_id"].alias("pivot"), F.max(order)["doc_id"].alias("other")).filter(
-            "pivot != other").select("key", "pivot")
+        # Flipping some bits of all ids gives another order at each level, and the same id back.
+        flip = F.lit(int(_mix(np.array([level + 1], np.uint64))[0] >> np.uint64(1)))
+        order = F.col("doc_id").bitwiseXOR(flip)
+        pivots = stored(keyed.groupBy("key").agg(F.min(order).alias("pivot"), F.max(order).alias("other")).filter(
+            "pivot != other").select("key", F.col("pivot").bitwiseXOR(flip).alias("pivot")), "pivots")
         regions = stored(keyed.join(pivots, "key"), "regions")
+        discard(pivots)
+        if level == 0:
+            discard(signed)
         if sets is None:
             wanted = regions.select("doc_id").distinct()
 
@@ -229,6 +235,7 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
         beyond = regions.join(found.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), "near", "around"), ["doc_id", "pivot"])
         open_keys = beyond.filter("not around").select("key").distinct()
         again = stored(beyond.filter("not near").join(open_keys, "key", "left_semi").select("doc_id").distinct(), "again")
+        discard(regions)
         if again.isEmpty():
             break
 
@@ -282,10 +289,10 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
     inside = dealt.select("region", "pair", "doc_id", "part", "shingles").groupBy("region", "pair").applyInPandas(compare, "a long, b long")
     links = linked.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(inside)
     # An id with several texts joins their groups.
-    same = signed.filter("n_shingles > 0").join(copies.filter("n > 1"), "print").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    same = prints.filter("n_shingles > 0").join(copies.filter("n > 1"), "print").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = components(links.unionByName(same))
     return (
-        signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+        prints.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
         .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
