@@ -37,7 +37,7 @@ MASK = (1 << 64) - 1
 RATIO = 1.4  # between the sizes at the ends of a size class
 LEVELS = 4
 COMMON = 50_000
-MAX_SHINGLES = 4_000_000
+MAX_SHINGLES = 2_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
