@@ -21,6 +21,7 @@ import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
@@ -318,26 +319,28 @@ def score_texts(docs: DataFrame, model: bytes, head_share: float = 1e-6, rounds:
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, values = table.value
         for rows in batches:
-            out = []
-            for doc_id, version, text in zip(rows["doc_id"], rows["version"], rows["text"]):
-                at, times, rest = [0], [1], []
+            words, times, sizes, parts, tokens = [], [np.empty(0, np.int64)], [], [], []
+            for text in rows["text"]:
                 found = Counter(WORD.findall(text or ""))
-                for word, n in found.items():
-                    if (i := place.get(word)) is None:
-                        rest.append({"word": word, "times": n})
-                    else:
-                        at.append(i)
-                        times.append(n)
-                # The entry without a word carries the sums over the frequent ones.
-                out.append((doc_id, version, found.total() + 1, np.array(times) @ values[at],
-                            [{"word": None, "times": 1}, *rest]))
-            yield pd.DataFrame(out, columns=["doc_id", "version", "tokens", "part", "rest"])
+                at = np.fromiter(map(place.get, found, repeat(0)), np.int64, len(found))
+                n, frequent = np.fromiter(found.values(), np.int64, len(found)), at > 0
+                # The first entry of a text has no word and carries the sums over its end and the frequent words.
+                words += None, *compress(found, ~frequent)
+                times.append(np.append(1, n[~frequent]))
+                sizes.append(len(times[-1]))
+                parts.append(values[0] + n[frequent] @ values[at[frequent]])
+                tokens.append(found.total() + 1)
+            first = np.cumsum([0, *sizes])[:-1]
+            part, total = np.full(len(words), None, object), np.zeros(len(words), np.int64)
+            part[first], total[first] = np.fromiter(parts, object, len(parts)), tokens
+            out = rows[["doc_id", "version"]].iloc[np.repeat(np.arange(len(rows)), sizes)].reset_index(drop=True)
+            yield out.assign(tokens=total, part=part, word=words, times=np.concatenate(times))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     looked = docs.select("doc_id", F.xxhash64("text").alias("version"), ascii_lower(F.col("text")).alias("text")).mapInPandas(
-        look_up, f"doc_id {id_type}, version long, tokens long, part array<double>, rest array<struct<word:string,times:long>>")
+        look_up, f"doc_id {id_type}, version long, tokens long, part array<double>, word string, times long")
     part = F.col("word").isNull()
-    keyed = looked.select("doc_id", "version", "tokens", "part", F.inline("rest")).select(
+    keyed = looked.select(
         "doc_id", "version", "times",
         # Entries without a word have no partner; their ids spread them over the tasks.
         F.when(part, F.xxhash64("doc_id", "version")).otherwise(F.xxhash64("word")).alias("key"),
@@ -345,7 +348,9 @@ def score_texts(docs: DataFrame, model: bytes, head_share: float = 1e-6, rounds:
     joined = keyed.join(
         weighed.filter(~frequent).select(F.xxhash64("word").alias("key"), "values"), "key", "left")
     value = [F.sum(F.coalesce(F.col("part")[i], F.col("times") * F.col("values")[i])).alias(f"v{i}") for i in range(len(end))]
-    summed = joined.groupBy("doc_id", "version").agg(F.max("tokens").alias("n_tokens"), *value)
+    # Rows that repeat id and text have the same sums.
+    summed = joined.groupBy("doc_id", "version").agg(F.max("tokens").alias("n_tokens"), F.count("part").alias("rows"), *value).withColumns(
+        {f"v{i}": F.col(f"v{i}") / F.col("rows") for i in range(len(end))})
     shares = np.log10(np.maximum(ends, 1) / max(1, ends.sum()))
     scores = [F.col(f"v{i + 2}") + float(share) for i, share in enumerate(shares)]
     best = F.array_max(F.array(*scores))
