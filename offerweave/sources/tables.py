@@ -13,6 +13,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Scratch tables that `stored` wrote in this process, and those of the innermost `scratch_removed` block.
 _PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -65,11 +66,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the shared folder and read it back.
 
     What follows then starts from files that outlive any executor, and two uses of
-    the result see the same rows even if the plan that made them is not repeatable.
+    the result see the same rows even if the plan that made them is not repeatable. The shuffle
+    files behind the table go as soon as it is written, not when the driver next collects garbage.
     """
     spark = df.sparkSession
     path = f"{run_dir(spark, 'scratch')}/{name}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     table = spark.read.schema(df.schema).parquet(path)
     _PATHS[table] = path
     if (block := _BLOCK.get()) is not None:
