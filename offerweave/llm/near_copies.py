@@ -202,10 +202,12 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
         # Flipping some bits of all ids gives another order at each level, and the same id back.
         flip = F.lit(int(_mix(np.array([level + 1], np.uint64))[0] >> np.uint64(1)))
         order = F.col("doc_id").bitwiseXOR(flip)
-        pivots = stored(keyed.groupBy("key").agg(F.min(order).alias("pivot"), F.max(order).alias("other")).filter(
-            "pivot != other").select("key", F.col("pivot").bitwiseXOR(flip).alias("pivot")), "pivots")
-        regions = stored(keyed.join(pivots, "key"), "regions")
-        discard(pivots)
+        # Most keys occur once, so summing before the shuffle would only spill. A document has a key once at
+        # most, among many others, so no key is a large share of the rows. Both sides read the same shuffle.
+        dealt = keyed.repartition("key")
+        pivots = dealt.groupBy("key").agg(F.min(order).alias("pivot"), F.max(order).alias("other")).filter(
+            "pivot != other").select("key", F.col("pivot").bitwiseXOR(flip).alias("pivot"))
+        regions = stored(dealt.join(pivots.hint("shuffle_hash"), "key"), "regions")
         if level == 0:
             discard(signed)
         if sets is None:
