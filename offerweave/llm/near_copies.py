@@ -210,21 +210,29 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
         regions = stored(dealt.join(pivots.hint("shuffle_hash"), "key"), "regions")
         if level == 0:
             discard(signed)
+        # Each document has at most one pivot for each of its keys.
+        asked = stored(regions.groupBy("doc_id").agg(
+            F.collect_set(F.when(F.col("doc_id") != F.col("pivot"), F.col("pivot"))).alias("pivots"),
+            F.max(F.col("doc_id") == F.col("pivot")).alias("is_pivot")), "asked")
         if sets is None:
-            wanted = regions.select("doc_id").distinct()
 
             def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 hashes: dict[str, int] = {}
                 for rows in batches:
                     found = [shingle_set(t, shingle_words, hashes).view(np.int64) for t in rows["text"]]
-                    yield pd.DataFrame({"doc_id": rows["doc_id"], "shingles": found})
+                    yield rows.drop(columns="text").assign(shingles=found)
 
-            sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInPandas(collect, "doc_id long, shingles array<long>"), "sets")
-        theirs = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("theirs"))
+            measured = sets = stored(texts.join(asked, "doc_id").mapInPandas(
+                collect, "doc_id long, pivots array<long>, is_pivot boolean, shingles array<long>"), "sets")
+        else:
+            measured = sets.select("doc_id", "shingles").join(asked, "doc_id")
+        # Sets go to their pivots directly, and only those of pivots are sent as such.
+        theirs = measured.filter("is_pivot").select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("theirs"))
         both = F.size(F.array_intersect("shingles", "theirs"))
         distances = stored(
-            regions.filter("doc_id != pivot").select("doc_id", "pivot").distinct().join(sets, "doc_id").join(theirs, "pivot")
+            measured.select("doc_id", "shingles", F.explode("pivots").alias("pivot")).join(theirs, "pivot")
             .select("doc_id", "pivot", both.alias("both"), (F.size("shingles") + F.size("theirs") - both).alias("either")), "distances")
+        discard(asked)
         # Within the radius; within twice the radius.
         near = 100 * F.col("both") >= similarity * F.col("either")
         around = 100 * F.col("both") >= (2 * similarity - 100) * F.col("either")
@@ -246,7 +254,7 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
                 keys = [signatures(np.asarray(s, np.int64).view(np.uint64), share, level + 1) for s in rows["shingles"]]
                 yield pd.DataFrame({"doc_id": rows["doc_id"], "keys": keys})
 
-        keyed = sets.join(again, "doc_id", "left_semi").mapInPandas(sign_again, "doc_id long, keys array<long>").select(
+        keyed = sets.select("doc_id", "shingles").join(again, "doc_id", "left_semi").mapInPandas(sign_again, "doc_id long, keys array<long>").select(
             "doc_id", F.explode("keys").alias("key"))
 
     linked = stored(components(edges.filter("near")), "linked")
@@ -256,9 +264,11 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
         parts = parts.join(linked.select(F.col("id").alias(end), F.col("component").alias(f"{end}_part")), end, "left").withColumn(
             end, F.coalesce(f"{end}_part", end)).drop(f"{end}_part")
     loose = parts.filter("a != b").select(F.explode(F.array("a", "b")).alias("part")).distinct()
-    members = stored(
-        sets.select("doc_id", "shingles").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .select("doc_id", "shingles", F.coalesce("component", "doc_id").alias("part")).join(loose, "part", "left_semi"), "members")
+    part_of = stored(
+        sets.select("doc_id").distinct().join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .select("doc_id", F.coalesce("component", "doc_id").alias("part")).join(loose, "part", "left_semi"), "part_of")
+    members = stored(sets.select("doc_id", "shingles").join(part_of, "doc_id"), "members")
+    discard(sets, part_of)
     # At most COMMON shingles can each make up that fraction of all.
     total = members.agg(F.sum(F.size("shingles"))).first()[0] or 0
     common = np.sort(np.array([r[0] for r in members.select(F.explode("shingles").alias("s")).groupBy("s").count().filter(
