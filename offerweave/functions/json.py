@@ -35,16 +35,15 @@ def strip_bom(line: Column) -> Column:
     return F.when(line.startswith(BOM), F.substring(line, 2, 1 << 30)).otherwise(line)
 
 
-def is_json_object_text(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object (possibly padded by JSON white space)."""
+def ends_with_object(text: Column) -> Column:
+    """True when nothing but JSON white space follows the JSON object that ``text`` starts with."""
     wrapped_array = F.concat(F.lit("["), text, F.lit("]"))
     wrapped_object = F.concat(F.lit('{"k":'), text, F.lit("}"))
     return (
         text.rlike(r"^[ \t\n\r]*\{")
         & (F.json_array_length(wrapped_array) == 1)
         & (F.size(F.json_object_keys(wrapped_object)) == 1)
-        & F.try_parse_json(text).isNotNull()
-    ).eqNullSafe(F.lit(True))
+    )
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -56,7 +55,7 @@ def parse_object(line: Column) -> Column:
     """VARIANT of the line's JSON object, or NULL when the line is not exactly one object."""
     accept_repeated_keys(SparkSession.active())
     text = strip_bom(line)
-    return F.when(is_json_object_text(text), F.try_parse_json(text))
+    return F.when(ends_with_object(text), F.try_parse_json(text))
 
 
 def quote_numbers(line: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from offerweave.functions import json as J
 from offerweave.functions import properties as P
+from offerweave.functions.rows import evaluated_once
 from offerweave.schemas import OFFER_PROPERTIES, property_column
 
 IDS = "identifiers"
@@ -39,7 +40,7 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
     (BIGINT or NULL), identifiers, properties (lists of label-to-text maps), ids_ok and
     props_ok (the field is a list of objects).
     """
-    obj = spread(lines).withColumn("__obj", J.parse_object(F.col("line"))).withColumn(
+    obj = spread(lines).withColumn("__obj", evaluated_once(J.parse_object(F.col("line")))).withColumn(
         "__texts", F.try_parse_json(J.quote_numbers(F.col("line"))))
     o, texts = F.col("__obj"), F.col("__texts")
     parsed = obj.select(
@@ -114,7 +115,7 @@ def classify_offer_lines(lines: DataFrame, labels: Sequence[str] = OFFER_PROPERT
     """
     p = parse_offer_lines(lines)
     reasons = F.when(F.col("is_object"), offer_problems(p, labels)).otherwise(F.array(F.lit(REASON_PARSE)))
-    return p.withColumn("reasons", reasons).withColumn("is_record", F.size("reasons") == 0)
+    return p.withColumn("reasons", evaluated_once(reasons)).withColumn("is_record", F.size("reasons") == 0)
 
 
 def offer_records(lines: DataFrame, labels: Sequence[str] = OFFER_PROPERTIES) -> DataFrame:

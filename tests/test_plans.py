@@ -33,6 +33,15 @@ def test_no_python_and_no_all_pairs(spark, build):
         assert word not in text
 
 
+@pytest.mark.parametrize("query", [
+    ingest_jobs.project_offers_v1,
+])
+def test_lines_are_parsed_once(spark, query):
+    text = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    # Numbers are quoted for the parse that keeps their text.
+    assert text.count("regexp_replace") == 1
+
+
 def test_scan_reads_only_needed_columns(spark):
     text = plan_text(profile_jobs.cluster_profile(spark, data_dir("sf0.01")))
     schemas = [part.split("ReadSchema: ")[1].split(",")[0:6] for part in text.split("\n") if "ReadSchema: " in part]
