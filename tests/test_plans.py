@@ -37,6 +37,7 @@ def test_no_python_and_no_all_pairs(spark, build):
     ingest_jobs.project_offers_v1,
     ingest_jobs.offer_properties_long,
     profile_jobs.quarantine_lines,
+    profile_jobs.quarantine_report,
 ])
 def test_lines_are_parsed_once(spark, query):
     text = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
