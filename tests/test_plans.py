@@ -5,6 +5,7 @@ from conftest import data_dir
 
 from offerweave.operators import merge as M
 from offerweave.plans import ingest_jobs, profile_jobs
+from offerweave.sources import offers
 from offerweave.sources.tables import read_table
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -33,11 +34,16 @@ def test_no_python_and_no_all_pairs(spark, build):
         assert word not in text
 
 
+def labels(spark, tables_dir):
+    return offers.label_presence(offers.offer_records(read_table(spark, tables_dir, "offer_lines")))
+
+
 @pytest.mark.parametrize("query", [
     ingest_jobs.project_offers_v1,
     ingest_jobs.offer_properties_long,
     profile_jobs.quarantine_lines,
     profile_jobs.quarantine_report,
+    labels,
 ])
 def test_lines_are_parsed_once(spark, query):
     text = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
