@@ -34,6 +34,11 @@ def test_no_python_and_no_all_pairs(spark, build):
         assert word not in text
 
 
+def found_again(spark, tables_dir):
+    """The records that a new crawl is compared by."""
+    return staged(spark).where("is_record")
+
+
 def labels(spark, tables_dir):
     return offers.label_presence(offers.offer_records(read_table(spark, tables_dir, "offer_lines")))
 
@@ -44,6 +49,7 @@ def labels(spark, tables_dir):
     profile_jobs.quarantine_lines,
     profile_jobs.quarantine_report,
     labels,
+    found_again,
 ])
 def test_lines_are_parsed_once(spark, query):
     text = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
