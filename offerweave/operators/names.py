@@ -1,14 +1,21 @@
 """Comparison of product names by the words that they share, without comparing all pairs.
 
-Two names that are alike share one of their rarest words, if enough rare words of each are looked
-at. Names meet on these words only, so frequent words such as a brand or a colour bring no pairs.
+Names of usual length are looked up by selections of their words. Others that are alike share some of
+their rarest words, if enough rare words of each are looked at. They meet on these words only, so
+frequent words such as a brand or a colour bring no pairs.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerweave.sources.tables import stored
+
+SHORT = 10  # words of a name whose selections are all looked up
+
 
 def name_words(name: Column) -> Column:
     """The distinct words of a name, in lower case: its longest runs of letters and digits."""
@@ -27,29 +34,65 @@ def rarest_first(names: DataFrame, group: list[str], counted: DataFrame) -> Data
     return each.groupBy(*group, "words").agg(order["word"].alias("by_rarity"))
 
 
-def most_alike(names: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Per distinct ``words`` of ``names`` the ``cluster_id`` of the ``known`` name most like it, and the ``score``.
+def _parts(names: DataFrame, percent: int) -> DataFrame:
+    """``names`` with a row for each selection of its words that is ``percent`` in a hundred of them or more.
 
-    The score is the share of common words in all words of both names, at least ``percent`` in a hundred.
-    Of equal scores the smallest cluster counts. Both tables have an array ``words``.
+    ``part`` and ``check`` are two hashes of the selection, ``shared`` is its number of words.
     """
-    known = known.groupBy("words").agg(F.min("cluster_id").alias("cluster_id"))
-    wanted = names.select("words").distinct()
+    picks = [(n, list(p)) for n in range(1, SHORT + 1) for k in range(max(1, -(-n * percent // 100)), n + 1) for p in combinations(range(n), k)]
+    table = names.sparkSession.createDataFrame(picks, "size int, picks array<int>")
+    chosen = names.join(F.broadcast(table), F.size("words") == F.col("size")).withColumn(
+        "chosen", F.transform("picks", lambda i: F.get("words", i)))
+    return chosen.select(*names.columns, "size", F.size("picks").alias("shared"),
+                         F.xxhash64("chosen").alias("part"), F.xxhash64(F.lit(1), "chosen").alias("check"))
+
+
+def _long_pairs(names: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``words, theirs`` that can be alike and of which one has more than ``SHORT`` words.
+
+    They share two of their rarest words.
+    """
+    large = F.size("words") * 100 >= (SHORT + 1) * percent
+    known = known.select("words").where(large)
 
     def keyed(table: DataFrame) -> DataFrame:
         size = F.size("words")
-        needed = F.ceil(size * percent / F.lit(100)).cast("int")
-        return rarest_first(table.select("words"), [], known).select(
-            "words", F.explode(F.slice("by_rarity", F.lit(1), size - needed + 1)).alias("word"))
+        few = size - F.ceil(size * percent / F.lit(100)).cast("int") + 2
+        two = F.flatten(F.transform("rare", lambda a, i: F.transform(
+            F.slice("rare", i + 2, F.size("rare")), lambda b: F.xxhash64(a, b))))
+        return rarest_first(table, [], known).withColumn("rare", F.slice("by_rarity", F.lit(1), few)).select(
+            F.xxhash64("words").alias("id"), size.alias("size"), F.explode(two).alias("two"))
+
+    # Hashes stand for names and words until the pairs are known; what they confuse is compared in full later.
+    ours = stored(keyed(names.select("words").where(large)), "rare_words")
+    theirs = stored(keyed(known).withColumnsRenamed({"id": "their_id", "size": "their_size"}), "rare_words")
+    pairs = ours.where(F.col("size") > SHORT).join(theirs, "two").unionByName(
+        ours.where(F.col("size") <= SHORT).join(theirs.where(F.col("their_size") > SHORT), "two")).where(
+        (F.col("their_size") * 100 >= F.col("size") * percent) & (F.col("size") * 100 >= F.col("their_size") * percent))
+    return pairs.select("id", "their_id").distinct().join(names.select(F.xxhash64("words").alias("id"), "words"), "id").join(
+        known.select(F.xxhash64("words").alias("their_id"), F.col("words").alias("theirs")), "their_id").select("words", "theirs")
+
+
+def most_alike(names: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Per distinct ``words`` of ``names`` the ``cluster_id`` of the ``known`` name most like it, and the ``score``.
 
-    theirs = keyed(known).withColumnRenamed("words", "theirs")
-    pairs = keyed(wanted).join(theirs, "word").where(
-        (F.size("theirs") * 100 >= F.size("words") * percent) & (F.size("words") * 100 >= F.size("theirs") * percent)).select("words", "theirs").distinct()
+    The score is the share of common words in all words of both names, at least ``percent`` in a hundred,
+    which is 20 or more. Of equal scores the smallest cluster counts. Both tables have an array ``words``.
+
+    Of all known names with the same selection of words, the shortest is most like any name that has this
+    selection too, so one of them stands for all and no pairs are formed. Long names have too many
+    selections and are compared in pairs.
+    """
+    known = known.groupBy("words").agg(F.min("cluster_id").alias("cluster_id"))
+    wanted = names.select("words").distinct()
+    shortest = _parts(known, percent).groupBy("part", "check").agg(F.min(F.struct("size", "cluster_id")).alias("known"))
+    short = _parts(wanted, percent).join(shortest, ["part", "check"]).select(
+        "words", "known.cluster_id", F.col("shared").alias("both"), (F.col("size") + F.col("known.size") - F.col("shared")).alias("either"))
     both = F.size(F.array_intersect("words", "theirs"))
-    scored = pairs.select("words", "theirs", both.alias("both"), (F.size("words") + F.size("theirs") - both).alias("either")).where(
-        F.col("both") * 100 >= F.col("either") * percent)
+    long = _long_pairs(wanted, known, percent).join(known.withColumnRenamed("words", "theirs"), "theirs").select(
+        "words", "cluster_id", both.alias("both"), (F.size("words") + F.size("theirs") - both).alias("either"))
     best = F.min(F.struct((-F.col("both") / F.col("either")).alias("score"), "cluster_id"))
-    return scored.join(known.withColumnRenamed("words", "theirs"), "theirs").groupBy("words").agg(best.alias("b")).select(
+    return short.unionByName(long).where(F.col("both") * 100 >= F.col("either") * percent).groupBy("words").agg(best.alias("b")).select(
         "words", "b.cluster_id", (-F.col("b.score")).alias("score"))
 
 

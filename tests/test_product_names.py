@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,6 +12,7 @@ from offer_tables import name_words, rows
 from pyspark.sql import functions as F
 
 from offerweave.functions.prices import price_amount
+from offerweave.operators import names
 from offerweave.plans import name_jobs, product_jobs
 from offerweave.schemas import OFFER_PROPERTIES
 
@@ -41,6 +43,29 @@ def test_new_offers_find_their_cluster(spark, tables):
     assert {r.line_no: (r.cluster_id, r.score) for r in found} == want and len(found) == len(want)
 
 
+def test_alike_names_of_any_length(spark):
+    """Made-up names of one to thirty words against a comparison of all pairs."""
+    rng = random.Random(3)
+    made = [sorted(rng.sample("abcdefghijklmnopqrstuvwxyz0123456789", rng.choice([1, 2, 4, 6, 9, 10, 11, 12, 20, 30]))) for _ in range(80)]
+    made += [sorted({*m[1:], rng.choice("ABC")}) for m in made]
+    known = [(m, i % 7) for i, m in enumerate(made) if i % 3]
+    found = names.most_alike(spark.createDataFrame([(m,) for m in made], "words array<string>"),
+                             spark.createDataFrame(known, "words array<string>, cluster_id long"), 60).collect()
+    want = {}
+    for m in made:
+        scores = [(-len({*m} & {*k}) / len({*m} | {*k}), c) for k, c in known if 10 * len({*m} & {*k}) >= 6 * len({*m} | {*k})]
+        if scores:
+            want[tuple(m)] = min(scores)
+    assert {tuple(r["words"]): (-r["score"], r["cluster_id"]) for r in found} == want
+
+
+def test_common_words_bring_no_pairs(spark):
+    """Made-up names that differ in one of eight words: a thousand names would form a million pairs."""
+    shared = [F.lit(w) for w in ("a4", "black", "box", "pen", "red", "steel", "wall")]
+    made = spark.range(1000).select(F.array(*shared, F.concat(F.lit("x"), "id")).alias("words"))
+    assert names._long_pairs(made, made, 60).isEmpty()
+
+
 def test_mixed_clusters(spark, tables):
     d, loaded = tables
     clusters = defaultdict(set)
