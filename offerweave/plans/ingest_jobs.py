@@ -20,7 +20,7 @@ from offerweave.schemas import OFFER_COLUMNS, OFFER_PROPERTIES, property_column
 from offerweave.sources import offers as O
 from offerweave.sources.corpus import read_corpus
 from offerweave.sources.sinks import replace_table
-from offerweave.sources.tables import job_dir, read_table, run_dir
+from offerweave.sources.tables import job_dir, read_table, run_dir, stored
 
 PAIR = ["url", "node_id"]
 
@@ -180,10 +180,10 @@ def approx_property_label_counts(spark: SparkSession, tables_dir: str, support:
     One aggregation pass whose state is one counter per distinct label in each task
     (combined map-side); labels under 0.75 x ``support`` of the records are dropped.
     """
-    records = _records(spark, tables_dir)
-    total = records.count()
-    counts = O.label_presence(records).groupBy("label").agg(F.count(F.lit(1)).alias("records_est"))
-    return counts.where(F.col("records_est") >= F.lit(total * support * 0.75)).select("label", "records_est")
+    presence = O.label_presence(_records(spark, tables_dir), with_records=True)
+    counts = stored(presence.groupBy("label").agg(F.count(F.lit(1)).alias("records_est")), "label_counts")
+    total = counts.where("label IS NULL").agg(F.sum("records_est")).first()[0] or 0
+    return counts.where(F.col("label").isNotNull() & (F.col("records_est") >= F.lit(total * support * 0.75)))
 
 
 def first_records(spark: SparkSession, tables_dir: str, n: int = 1_000_000) -> DataFrame:

@@ -180,11 +180,15 @@ def properties_long(records: DataFrame) -> DataFrame:
     )
 
 
-def label_presence(records: DataFrame) -> DataFrame:
-    """One row per record and label: in_ids, in_props flags (each label once per record)."""
+def label_presence(records: DataFrame, with_records: bool = False) -> DataFrame:
+    """One row per record and label: in_ids, in_props flags (each label once per record).
+
+    ``with_records`` adds a row with a null label for each record, so that one pass counts both.
+    """
     ids = _labels_of(F.col("identifiers"))
     props = _labels_of(F.col("properties"))
+    labels = F.array_union(ids, props)
     return records.select(
-        F.explode(F.array_union(ids, props)).alias("label"), ids.alias("__i"), props.alias("__p")
+        F.explode(F.array_append(labels, F.lit(None)) if with_records else labels).alias("label"), ids.alias("__i"), props.alias("__p")
     ).select("label", F.array_contains("__i", F.col("label")).alias("in_ids"),
              F.array_contains("__p", F.col("label")).alias("in_props"))

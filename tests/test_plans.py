@@ -57,6 +57,13 @@ def test_lines_are_parsed_once(spark, query):
     assert text.count("regexp_replace") == 1
 
 
+def test_label_estimates_read_the_corpus_once(spark):
+    found = ingest_jobs.approx_property_label_counts(spark, data_dir("sf0.001"))
+    assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
+    exact = {r["label"]: r["records"] for r in ingest_jobs.property_label_counts(spark, data_dir("sf0.001")).collect()}
+    assert {r["label"]: r["records_est"] for r in found.collect()} == exact
+
+
 def test_scan_reads_only_needed_columns(spark):
     text = plan_text(profile_jobs.cluster_profile(spark, data_dir("sf0.01")))
     schemas = [part.split("ReadSchema: ")[1].split(",")[0:6] for part in text.split("\n") if "ReadSchema: " in part]
