@@ -98,7 +98,7 @@ def near_words(vocabulary: DataFrame, symbols: int) -> DataFrame:
 
     words = vocabulary.select("word").mapInPandas(edit, "key long, word string")
     return (
-        words.join(vocabulary.mapInPandas(reduce, "key long, near string, near_n long"), "key")
+        words.join(vocabulary.mapInPandas(reduce, "key long, near string, near_n long").hint("merge"), "key")
         .filter((F.abs(F.char_length("word") - F.char_length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1))
         .select("word", "near", "near_n"))
 
@@ -116,19 +116,20 @@ def spelling_variants(vocabulary: DataFrame, times: int = 5) -> DataFrame:
     near = near_words(vocabulary, symbols).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("form"))).alias("best"))
     frequent = -F.col("best.n") >= times * F.col("n")
-    words = stored(vocabulary.join(near, "word", "left").select(
+    # Tables that grow with the vocabulary are shuffled, never sent whole through the driver.
+    words = stored(vocabulary.join(near.hint("merge"), "word", "left").select(
         "word", F.when(frequent, F.col("best.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(frequent, -F.col("best.n")).alias("form_n")), "words")
     discard(vocabulary)
     # Each round follows the chains twice as far; a form is more frequent than its word, so they end.
     chains = stored(words.filter("form is not null").select("word", F.col("form").alias("root")), "chains")
     while True:
-        onward = chains.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        onward = chains.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         if chains.join(onward, "root", "left_semi").isEmpty():
             break
         before, chains = chains, stored(chains.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "chains")
         discard(before)
-    return words.join(chains, "word", "left").select(
+    return words.join(chains.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 

@@ -65,3 +65,9 @@ def test_words_with_typing_errors(spark):
     table = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, n int").repartition(3)
     found = {r.word: r.n for r in count_words(table).collect()}
     assert found == {w: n for w, n in wanted.items() if len(w) >= 6 and n >= 5} and len(found) > 6
+
+
+def test_vocabulary_is_never_broadcast(spark, counts):
+    table = spark.createDataFrame(list(counts.items()), "word string, n long")
+    for found in (near_words(table, 3), spelling_variants(table)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
