@@ -4,11 +4,16 @@ The Jaccard distance is a metric, so documents can be compared with a few pivots
 with each other: if a pivot lies within the search radius of one document of a linked pair,
 the other lies within twice the radius. Candidate regions come from signatures. The universe of
 shingles is dealt into more buckets than a linked pair can differ in, so the pair holds the
-same shingles in at least one bucket and meets in the region of that bucket's content. The
+same shingles in at least one bucket and meets in the region of that bucket's content. Pairs of
+long documents agree in a third of their buckets or more, so a fixed number of these is enough:
+that a pair meets in none is less likely than that two shingles have the same hash. The
 first document of each region, in a random order, is its pivot. Documents within twice the
 radius stay with it, as the boundary that the triangle inequality asks for; documents beyond
 the radius join again with other buckets and pivots if the region has any that lie farther out.
 
+Each document is first compared with one pivot only. Regions whose documents are all joined by
+then are settled, and their other pivots need no comparison.
+
 Distances to pivots settle most links. Parts of a region that only its boundary holds together
 are compared with each other if they share one of their documents' rarest shingles; documents
 that differ in all but a common passage do not. Documents with equal
@@ -38,6 +43,8 @@ RATIO = 1.4  # between the sizes at the ends of a size class
 LEVELS = 4
 COMMON = 50_000
 MAX_SHINGLES = 2_000_000
+MISSED = 1e-12  # chance that a linked pair shares none of the buckets that are kept
+FILTER_BITS = 1 << 26
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -70,18 +77,24 @@ def _size_class(size: int) -> int:
 
 
 @lru_cache(maxsize=None)
-def _buckets(size_class: int, similarity: float) -> tuple[int, int]:
-    """How many buckets a size class has, and how many of a document's may be empty."""
+def _buckets(size_class: int, similarity: float) -> tuple[int, int, int]:
+    """How many buckets a size class has, how many of them are kept, and how many of these may be empty."""
     largest = math.ceil(RATIO ** (size_class + 1))
     smallest = max(1, math.floor(similarity * RATIO ** size_class))
     differ = int((1 - similarity) / (1 + similarity) * 2 * largest + 1e-9)
     if not differ:
-        return 1, 0
+        return 1, 1, 0
+    # Four shingles in a bucket tell texts apart well enough.
+    n = max(differ + 1, smallest // 4)
+    equal = (1 - 1 / n) ** differ * (1 - (1 - 1 / n) ** smallest)
+    kept = math.ceil(math.log(MISSED) / math.log(1 - equal))
+    if kept <= differ:
+        return n, kept, kept
     for n in range(differ + 1, 2 * differ + 8):
         empty = n * (1 - 1 / n) ** smallest
         if n - differ - 1 >= empty + 3 * math.sqrt(empty) - 0.5:
-            return n, n - differ - 1
-    return differ + 1, 0
+            return n, n, n - differ - 1
+    return differ + 1, differ + 1, 0
 
 
 def signatures(shingles: np.ndarray, similarity: float, level: int) -> np.ndarray:
@@ -94,16 +107,18 @@ def signatures(shingles: np.ndarray, similarity: float, level: int) -> np.ndarra
         return np.empty(0, np.int64)
     out = []
     for size_class in range(_size_class(size), _size_class(max(size, int(size / similarity + 1e-9))) + 1):
-        n, spare = _buckets(size_class, similarity)
+        n, kept, spare = _buckets(size_class, similarity)
         for deal in range(5):
             seed = ((level * 8 + deal) * 1_000_003 + size_class + 1) * 0x9E3779B97F4A7C15
             mixed = _mix(shingles + np.uint64(seed & MASK))
-            at = (mixed >> np.uint64(20)) % np.uint64(n)
-            sums = np.zeros(n, np.uint64)
-            np.add.at(sums, at.astype(np.int64), _mix(mixed))
-            full = np.flatnonzero(np.bincount(at.astype(np.int64), minlength=n))
+            at = ((mixed >> np.uint64(20)) % np.uint64(n)).astype(np.int64)
+            if kept < n:
+                mixed, at = mixed[at < kept], at[at < kept]
+            sums = np.zeros(kept, np.uint64)
+            np.add.at(sums, at, _mix(mixed))
+            full = np.flatnonzero(np.bincount(at, minlength=kept))
             out.append(_mix(sums[full] + _mix(full.astype(np.uint64) + np.uint64(seed >> 7 & MASK))))
-            if n - len(full) <= spare:
+            if kept - len(full) <= spare:
                 break
         else:
             out.append(np.array([size_class], np.uint64))
@@ -169,6 +184,40 @@ def _runs(owner: np.ndarray, entries: np.ndarray) -> Iterator[tuple[int, np.ndar
             yield int(owner[run[0]]), run
 
 
+def _likely_in(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    The ids are marked in a bitmap of fixed size, so that a join after this moves few rows that it drops.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    marked = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substr("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return table.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(marked), "bucket").where(
+        F.pmod(F.floor(byte / F.pow(F.lit(2), at % 8)), F.lit(2)) == 1).select(*table.columns)
+
+
+def _asked(pairs: DataFrame) -> DataFrame:
+    """Per document of ``pairs`` (``doc_id, pivot``) its other ``pivots`` and whether it ``is_pivot`` of another."""
+    other = F.col("doc_id") != F.col("pivot")
+    ends = pairs.select("doc_id", F.when(other, F.col("pivot")).alias("pivot"), F.lit(False).alias("is_pivot")).unionByName(
+        pairs.where(other).select(F.col("pivot").alias("doc_id"), F.lit(None).cast("long").alias("pivot"), F.lit(True).alias("is_pivot")))
+    return ends.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"), F.max("is_pivot").alias("is_pivot"))
+
+
+def _distances(measured: DataFrame) -> DataFrame:
+    """Sizes of the intersection and union of each document's shingles and those of its pivots.
+
+    Sets go to their pivots directly, and only those of pivots are sent as such.
+    """
+    theirs = measured.filter("is_pivot").select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("theirs"))
+    both = F.size(F.array_intersect("shingles", "theirs"))
+    return stored(
+        measured.select("doc_id", "shingles", F.explode("pivots").alias("pivot")).join(theirs, "pivot")
+        .select("doc_id", "pivot", both.alias("both"), (F.size("shingles") + F.size("theirs") - both).alias("either")), "distances")
+
+
 def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int = 5) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id``.
 
@@ -197,7 +246,16 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
     firsts = copies.select(F.col("first").alias("doc_id")).distinct()
 
     keyed = signed.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    edges, sets = None, None
+    # Within the radius; within twice the radius.
+    near = 100 * F.col("both") >= similarity * F.col("either")
+    around = 100 * F.col("both") >= (2 * similarity - 100) * F.col("either")
+
+    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes: dict[str, int] = {}
+        for rows in batches:
+            found = [shingle_set(t, shingle_words, hashes).view(np.int64) for t in rows["text"]]
+            yield rows.drop(columns="text").assign(shingles=found)
+
     for level in range(LEVELS):
         # Flipping some bits of all ids gives another order at each level, and the same id back.
         flip = F.lit(int(_mix(np.array([level + 1], np.uint64))[0] >> np.uint64(1)))
@@ -210,36 +268,25 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
         regions = stored(dealt.join(pivots.hint("shuffle_hash"), "key"), "regions")
         if level == 0:
             discard(signed)
-        # Each document has at most one pivot for each of its keys.
-        asked = stored(regions.groupBy("doc_id").agg(
-            F.collect_set(F.when(F.col("doc_id") != F.col("pivot"), F.col("pivot"))).alias("pivots"),
-            F.max(F.col("doc_id") == F.col("pivot")).alias("is_pivot")), "asked")
-        if sets is None:
-
-            def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-                hashes: dict[str, int] = {}
-                for rows in batches:
-                    found = [shingle_set(t, shingle_words, hashes).view(np.int64) for t in rows["text"]]
-                    yield rows.drop(columns="text").assign(shingles=found)
-
-            measured = sets = stored(texts.join(asked, "doc_id").mapInPandas(
+            first = regions.groupBy("doc_id").agg(F.min(F.col("pivot").bitwiseXOR(flip)).bitwiseXOR(flip).alias("pivot"))
+            asked = stored(_asked(first), "asked")
+            sets = stored(_likely_in(texts, asked).join(asked, "doc_id").mapInPandas(
                 collect, "doc_id long, pivots array<long>, is_pivot boolean, shingles array<long>"), "sets")
-        else:
-            measured = sets.select("doc_id", "shingles").join(asked, "doc_id")
-        # Sets go to their pivots directly, and only those of pivots are sent as such.
-        theirs = measured.filter("is_pivot").select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("theirs"))
-        both = F.size(F.array_intersect("shingles", "theirs"))
-        distances = stored(
-            measured.select("doc_id", "shingles", F.explode("pivots").alias("pivot")).join(theirs, "pivot")
-            .select("doc_id", "pivot", both.alias("both"), (F.size("shingles") + F.size("theirs") - both).alias("either")), "distances")
+            discard(asked)
+            edges = _distances(sets).filter(near).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("near"))
+            joined = stored(components(edges).select(F.col("id").alias("doc_id"), "component"), "joined")
+        # Regions whose documents are all joined are settled.
+        part = F.coalesce("component", "doc_id")
+        unsettled = regions.join(joined, "doc_id", "left").groupBy("key").agg(F.min(part).alias("low"), F.max(part).alias("high")).filter("low != high")
+        regions, before = stored(regions.join(unsettled.select("key"), "key", "left_semi"), "unsettled"), regions
+        discard(before)
+        asked = stored(_asked(regions.select("doc_id", "pivot").distinct()), "asked")
+        distances = _distances(sets.select("doc_id", "shingles").join(asked, "doc_id"))
         discard(asked)
-        # Within the radius; within twice the radius.
-        near = 100 * F.col("both") >= similarity * F.col("either")
-        around = 100 * F.col("both") >= (2 * similarity - 100) * F.col("either")
         found = distances.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"), near.alias("near"), around.alias("around"))
         last = level == LEVELS - 1
         kept = found.select("a", "b", "near") if last else found.filter("around").select("a", "b", "near")
-        edges = kept if edges is None else edges.unionByName(kept)
+        edges = edges.unionByName(kept)
         if last:
             break
         beyond = regions.join(found.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), "near", "around"), ["doc_id", "pivot"])

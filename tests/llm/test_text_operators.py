@@ -12,6 +12,7 @@ import struct
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -174,6 +175,24 @@ def test_near_copy_groups_match_all_pairs(spark, no_docs, similarity):
     assert near_copies.near_copy_groups(no_docs).count() == 0
 
 
+def test_long_near_copies_meet_in_few_buckets():
+    """Texts of thousands of shingles that are just alike enough, all made up."""
+    rng = np.random.default_rng(1)
+    for size, similarity in [(700, 0.8), (5000, 0.8), (5000, 0.9), (20000, 0.9)]:
+        differ = int((1 - similarity) / (1 + similarity) * size)
+        for _ in range(20):
+            made = np.unique(rng.integers(0, 1 << 63, size + differ, np.uint64))
+            rng.shuffle(made)
+            a, b = (near_copies.signatures(np.sort(s), similarity, 0) for s in (made[:size], made[differ:]))
+            assert len(np.intersect1d(a, b)) and max(len(a), len(b)) <= 150
+
+
+def test_likely_ids_keep_all_and_drop_most(spark):
+    found = near_copies._likely_in(spark.range(50_000).withColumnRenamed("id", "doc_id"), spark.range(0, 50_000, 7).withColumnRenamed("id", "doc_id"))
+    ids = {r.doc_id for r in found.collect()}
+    assert ids >= set(range(0, 50_000, 7)) and len(ids) < 7200
+
+
 def test_benchmark_items_are_found_whole(spark):
     items = [(i, prose(i + 200, 25) + "?\n" + prose(i + 300, 6)) for i in range(40)] + [(None, "x y"), (99, None), (98, "word")]
     texts = [prose(i, 300) + " " + items[i][1].upper() + " " + prose(i + 1, 90 * i) for i in range(10)] + [None, "", prose(9, 400)]
