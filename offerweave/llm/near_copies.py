@@ -23,7 +23,6 @@ shingle sets count as one until the end. No pairs are formed between documents o
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,8 +36,8 @@ from offerweave.llm.common import ascii_lower
 from offerweave.operators.components import components
 from offerweave.sources.tables import discard, read_table, stored
 
-WORD = re.compile("[^\x20\x09-\x0d]+")
 MASK = (1 << 64) - 1
+BASE = 0xD1342543DE82EF95  # odd, so that it has an inverse among 64-bit values
 RATIO = 1.4  # between the sizes at the ends of a size class
 LEVELS = 4
 COMMON = 50_000
@@ -54,22 +53,35 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_set(text: str | None, length: int, hashes: dict[str, int]) -> np.ndarray:
+IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+BYTES = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+@lru_cache(maxsize=None)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2 ** bits`` powers of BASE and of its inverse."""
+    return tuple(np.cumprod(np.full(1 << bits, b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+
+
+def _word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word of a text: a polynomial of its bytes, from running sums over the whole text."""
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    ends = np.flatnonzero(np.diff(~IS_SPACE[data], prepend=False, append=False))
+    powers, inverses = _powers(len(data).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * powers[:len(data)])])
+    return _mix((sums[ends[1::2]] - sums[ends[::2]]) * inverses[ends[::2]])
+
+
+def shingle_set(text: str | None, length: int) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles; a shorter text is one shingle."""
-    words = WORD.findall(text or "")
-    if not words:
+    single = _word_hashes(text or "")
+    if not len(single):
         return np.empty(0, np.uint64)
-    if len(hashes) > 500_000:
-        hashes.clear()
-    for word in words:
-        if word not in hashes:
-            hashes[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-    single = np.array([hashes[w] for w in words], np.uint64)
-    length = min(length, len(words))
-    out = np.full(len(words) - length + 1, length, np.uint64)
+    length = min(length, len(single))
+    out = np.full(len(single) - length + 1, length, np.uint64)
     for i in range(length):
-        out = _mix(out * np.uint64(0x9E3779B97F4A7C15) + single[i:i + len(out)])
-    return np.unique(out)
+        out = out * np.uint64(0x9E3779B97F4A7C15) + single[i:i + len(out)]
+    return np.unique(_mix(out))
 
 
 def _size_class(size: int) -> int:
@@ -230,11 +242,10 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
     share = similarity / 100
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes: dict[str, int] = {}
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                found = shingle_set(text, shingle_words, hashes)
+                found = shingle_set(text, shingle_words)
                 out.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), signatures(found, share, 0)))
             yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "print", "keys"])
 
@@ -251,9 +262,8 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
     around = 100 * F.col("both") >= (2 * similarity - 100) * F.col("either")
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes: dict[str, int] = {}
         for rows in batches:
-            found = [shingle_set(t, shingle_words, hashes).view(np.int64) for t in rows["text"]]
+            found = [shingle_set(t, shingle_words).view(np.int64) for t in rows["text"]]
             yield rows.drop(columns="text").assign(shingles=found)
 
     for level in range(LEVELS):

@@ -187,6 +187,13 @@ def test_long_near_copies_meet_in_few_buckets():
             assert len(np.intersect1d(a, b)) and max(len(a), len(b)) <= 150
 
 
+def test_words_are_hashed_by_their_text_alone():
+    text = "a b\x0bab  ba \u00e9\x85\u00e9 a\tab\nb\x00 \x00"
+    hashes = near_copies._word_hashes(text).tolist()
+    words = [w for w in re.split("[\x20\x09-\x0d]+", text) if w]
+    assert len(hashes) == len(words) and len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 def test_likely_ids_keep_all_and_drop_most(spark):
     found = near_copies._likely_in(spark.range(50_000).withColumnRenamed("id", "doc_id"), spark.range(0, 50_000, 7).withColumnRenamed("id", "doc_id"))
     ids = {r.doc_id for r in found.collect()}
