@@ -64,18 +64,16 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Lines spread over all cores when the scan gives fewer partitions than that.
+    """Lines dealt evenly over at least as many partitions as there are cores.
 
-    A single gzip file, or a Parquet file with one row group, is read by one task;
-    parsing is the costly step, so it is worth one round-robin shuffle of the raw
-    lines. Inputs that already arrive in many splits are left as they are.
+    A gzip file or a row group of a Parquet file is read by one task, whatever its size. A scan may
+    cut such a file into many splits, of which all but a few are then empty, so their number does not
+    tell how the lines lie. Parsing is the costly step and worth one round-robin shuffle of the raw lines.
     """
     if lines.isStreaming:
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    return lines.repartition(max(2 * cores, lines.rdd.getNumPartitions()))
 
 
 def read_offers_v1(lines: DataFrame) -> DataFrame:

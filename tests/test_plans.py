@@ -57,6 +57,20 @@ def test_lines_are_parsed_once(spark, query):
     assert text.count("regexp_replace") == 1
 
 
+@pytest.mark.parametrize("query", [
+    found_again,
+])
+def test_lines_are_dealt_whatever_the_splits(spark, query):
+    """A row group is read by one task, even if the scan cuts its file into many splits."""
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        text = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert "Repartition " in text
+
+
 def test_label_estimates_read_the_corpus_once(spark):
     found = ingest_jobs.approx_property_label_counts(spark, data_dir("sf0.001"))
     assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
