@@ -59,6 +59,7 @@ def test_lines_are_parsed_once(spark, query):
 
 @pytest.mark.parametrize("query", [
     found_again,
+    labels,
 ])
 def test_lines_are_dealt_whatever_the_splits(spark, query):
     """A row group is read by one task, even if the scan cuts its file into many splits."""
