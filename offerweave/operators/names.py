@@ -104,8 +104,18 @@ def linked_names(names: DataFrame, percent: int) -> DataFrame:
     group = ["cluster_id"]
     size = F.size("words")
     few = size - F.ceil(size * percent / F.lit(100)).cast("int") + 1
-    ordered = rarest_first(names, group, names).join(names, [*group, "words"])
-    shorter = ordered.select(*group, F.col("id").alias("a"), F.col("words").alias("theirs"), F.explode(F.slice("by_rarity", F.lit(1), few)).alias("word"))
-    longer = names.select(*group, F.col("id").alias("b"), "words", F.explode("words").alias("word"))
+    # Only ids go with single words here; whole names join once their words are in order.
+    each = names.select(*group, "id", F.explode("words").alias("word"))
+    held = each.groupBy(*group, "word").agg(F.count("*").alias("held"))
+    by_rarity = each.join(held, [*group, "word"]).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("held", "word"))).alias("by_rarity"))
+    ordered = stored(names.select(*group, "id", "words").join(by_rarity, "id"), "ordered_names")
+
+    def meeting(name: str, words: str, looked_up: Column) -> DataFrame:
+        """Names by the words that another name of their cluster has too."""
+        rows = ordered.select(*group, F.col("id").alias(name), F.col("words").alias(words), F.explode(looked_up).alias("e"))
+        return rows.where("e.held > 1").select(*group, name, words, "e.word")
+
+    shorter = meeting("a", "theirs", F.slice("by_rarity", F.lit(1), few))
+    longer = meeting("b", "words", F.col("by_rarity"))
     pairs = shorter.join(longer, [*group, "word"]).where((F.col("a") != F.col("b")) & (F.size("theirs") <= F.size("words")))
     return pairs.where(F.size(F.array_intersect("theirs", "words")) * 100 >= F.size("theirs") * percent).select("a", "b").distinct()

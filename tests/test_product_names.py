@@ -66,6 +66,17 @@ def test_common_words_bring_no_pairs(spark):
     assert names._long_pairs(made, made, 60).isEmpty()
 
 
+def test_linked_names_are_ordered_once(spark):
+    """Made-up names of three clusters; both sides of the join read the same stored order of words."""
+    rng = random.Random(5)
+    made = sorted({(i % 3, tuple(sorted(rng.sample("abcdefghijkl", rng.randint(1, 8))))) for i in range(90)})
+    rows = [(i, cluster, list(words)) for i, (cluster, words) in enumerate(made)]
+    found = names.linked_names(spark.createDataFrame(rows, "id long, cluster_id long, words array<string>"), 75)
+    assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()
+    want = {(a, b) for a, c, v in rows for b, d, w in rows if a != b and c == d and len(v) <= len(w) and 4 * len({*v} & {*w}) >= 3 * len(v)}
+    assert set(map(tuple, found.collect())) == want
+
+
 def test_mixed_clusters(spark, tables):
     d, loaded = tables
     clusters = defaultdict(set)
