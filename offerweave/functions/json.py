@@ -122,10 +122,6 @@ def object_list(texts: Column, name: str) -> Column:
     return F.try_variant_get(texts, field_path(name), "array<map<string,string>>")
 
 
-def is_object_list(v: Column, name: str) -> Column:
-    """True when the field is a list whose every item is a JSON object."""
-    items = F.try_variant_get(v, field_path(name), "array<variant>")
-    return (
-        items.isNotNull()
-        & F.forall(items, lambda x: F.try_variant_get(x, "$", "map<string,variant>").isNotNull())
-    ).eqNullSafe(F.lit(True))
+def all_objects(items: Column) -> Column:
+    """True when the field that :func:`object_list` read is a list whose every item is a JSON object."""
+    return F.forall(items, lambda m: m.isNotNull()).eqNullSafe(F.lit(True))

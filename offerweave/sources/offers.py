@@ -54,10 +54,10 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
         J.integer_id(o, "cluster_id").alias("cluster_id"),
         J.object_list(texts, IDS).alias("identifiers"),
         J.object_list(texts, PROPS).alias("properties"),
-        J.is_object_list(o, IDS).alias("ids_ok"),
-        J.is_object_list(o, PROPS).alias("props_ok"),
     )
     return parsed.withColumns({
+        "ids_ok": F.col("is_object") & J.all_objects(F.col("identifiers")),
+        "props_ok": F.col("is_object") & J.all_objects(F.col("properties")),
         "ids_first": P.first_value_map(F.col("identifiers")),
         "props_first": P.first_value_map(F.col("properties")),
     })
@@ -90,8 +90,10 @@ def read_offers_v1(lines: DataFrame) -> DataFrame:
 
 
 def _null_property(labels: Sequence[str]) -> Column:
-    checks = [P.null_from_maps(F.col("ids_first"), F.col("props_first"), lb) for lb in labels]
-    return F.greatest(*checks) if len(checks) > 1 else checks[0]
+    """True when a listed property resolves to JSON null. Few lines hold a null, and only those are looked up."""
+    ids, props = F.col("identifiers"), F.col("properties")
+    listed = F.array(*[F.lit(f"/{lb}") for lb in labels])
+    return F.when(P.holds_null(ids) | P.holds_null(props), F.exists(listed, lambda key: P.resolves_to_null(ids, props, key)))
 
 
 def offer_problems(parsed: DataFrame, labels: Sequence[str] = OFFER_PROPERTIES) -> Column:

@@ -42,7 +42,7 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
         J.integer_id(o, "cluster_id").alias("cluster_id"),
         F.when(J.field_type(o, "keyValuePairs").startswith("OBJECT"), kv).alias("key_value_pairs"),
         J.object_list(texts, "identifiers").alias("identifiers"),
-        J.is_object_list(o, "identifiers").alias("ids_ok"),
+        (o.isNotNull() & J.all_objects(J.object_list(texts, "identifiers"))).alias("ids_ok"),
         *[J.is_present(o, f).alias(f"present_{f}") for f in PRODUCT_FIELDS],
     ]
     return obj.select(*lines.columns, *cols)

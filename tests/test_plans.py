@@ -75,6 +75,11 @@ def test_lines_are_dealt_whatever_the_splits(spark, query):
     assert "Repartition " in text
 
 
+def test_counting_labels_merges_no_maps(spark):
+    """Which object holds a label first does not matter for counts."""
+    assert "map_concat" not in labels(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_label_estimates_read_the_corpus_once(spark):
     found = ingest_jobs.approx_property_label_counts(spark, data_dir("sf0.001"))
     assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
