@@ -177,7 +177,7 @@ def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line that the two corpus loads set aside, with all its reasons in order."""
     labels, _ = property_list(spark, tables_dir)
     offers = classify_offer_lines(read_table(spark, tables_dir, "offer_lines"), labels).where(~F.col("is_record"))
-    products = loaded_records(read_table(spark, tables_dir, "product_lines")).where(~F.col("is_loaded"))
+    products = loaded_records(read_table(spark, tables_dir, "product_lines"), columns=()).where(~F.col("is_loaded"))
     reasons = F.array_sort(F.array_distinct("reasons")).alias("reasons")
     return offers.select(F.lit("offer_lines").alias("corpus"), "line_no", reasons).unionByName(
         products.select(F.lit("product_lines").alias("corpus"), "line_no", reasons))

@@ -9,6 +9,8 @@ for the stored JSON text; the VARIANT used for everything else sorts them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,15 +82,16 @@ def classify_product_lines(lines: DataFrame) -> DataFrame:
     return p.withColumn("reasons", reasons).withColumn("is_valid", F.size("reasons") == 0)
 
 
-def loaded_records(lines: DataFrame) -> DataFrame:
+def loaded_records(lines: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Classified lines with ``is_loaded``: valid and the first such line of its id.
 
     A line whose id an earlier line has loaded gets the further reason 'repeated_id'. The
     smallest line per id is one aggregation with map-side combining, so an id repeated on
     many lines costs one row per task before the shuffle. Parsed lines are stored, so that each is
-    parsed once.
+    parsed once; ``columns`` names those to keep of them besides line_no, id, is_valid and reasons.
     """
-    c = stored(classify_product_lines(lines), "parsed_products")
+    kept = ["*"] if "*" in columns else ["line_no", "id", "is_valid", "reasons", *columns]
+    c = stored(classify_product_lines(lines).select(*kept), "parsed_products")
     firsts = c.where("is_valid").groupBy("id").agg(F.min("line_no").alias("__first"))
     repeated = F.coalesce(F.col("__first") < F.col("line_no"), F.lit(False))
     return c.join(firsts, "id", "left").withColumns({

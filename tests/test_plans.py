@@ -80,6 +80,12 @@ def test_counting_labels_merges_no_maps(spark):
     assert "map_concat" not in labels(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("query", [profile_jobs.quarantine_lines])
+def test_quarantine_stores_no_product_texts(spark, query):
+    text = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "specTableContent" not in text and "repeated_id" in text
+
+
 def test_label_estimates_read_the_corpus_once(spark):
     found = ingest_jobs.approx_property_label_counts(spark, data_dir("sf0.001"))
     assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
