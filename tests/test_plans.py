@@ -80,7 +80,7 @@ def test_counting_labels_merges_no_maps(spark):
     assert "map_concat" not in labels(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [profile_jobs.quarantine_lines])
+@pytest.mark.parametrize("query", [profile_jobs.quarantine_report, profile_jobs.quarantine_lines])
 def test_quarantine_stores_no_product_texts(spark, query):
     text = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "specTableContent" not in text and "repeated_id" in text
