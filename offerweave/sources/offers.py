@@ -161,20 +161,17 @@ def properties_long(records: DataFrame) -> DataFrame:
 
     Computed inside each row (no shuffle): the labels of both lists, then a lookup per label.
     """
-    ids = F.coalesce(F.col("identifiers"), F.array().cast("array<map<string,string>>"))
-    props = F.coalesce(F.col("properties"), F.array().cast("array<map<string,string>>"))
-    labels = F.array_union(_labels_of(F.col("identifiers")), _labels_of(F.col("properties")))
+    ids, props = F.col("ids_first"), F.col("props_first")
 
     def entry(label: Column) -> Column:
-        in_ids = F.try_element_at(F.filter(ids, lambda m: F.map_contains_key(m, label)), F.lit(1))
-        in_props = F.try_element_at(F.filter(props, lambda m: F.map_contains_key(m, label)), F.lit(1))
-        raw = F.when(in_ids.isNotNull(), F.element_at(in_ids, label)).otherwise(F.element_at(in_props, label))
+        in_ids = F.map_contains_key(ids, label)
         return F.struct(
             label.alias("label"),
-            P.unwrap_brackets(raw).alias("value"),
-            F.when(in_ids.isNotNull(), F.lit("identifiers")).otherwise(F.lit("properties")).alias("source"),
+            P.unwrap_brackets(F.when(in_ids, F.element_at(ids, label)).otherwise(F.element_at(props, label))).alias("value"),
+            F.when(in_ids, F.lit("identifiers")).otherwise(F.lit("properties")).alias("source"),
         )
 
+    labels = F.array_union(F.map_keys(ids), F.map_keys(props))
     return records.select("line_no", F.explode(F.transform(labels, entry)).alias("e")).select(
         "line_no", "e.label", "e.value", "e.source"
     )

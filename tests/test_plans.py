@@ -86,6 +86,12 @@ def test_quarantine_stores_no_product_texts(spark, query):
     assert "specTableContent" not in text and "repeated_id" in text
 
 
+def test_labels_are_looked_up_without_searching_the_lists(spark):
+    text = ingest_jobs.offer_properties_long(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    lookup = next(line for line in text.split("\n") if "explode(transform(" in line)
+    assert "filter(" not in lookup
+
+
 def test_label_estimates_read_the_corpus_once(spark):
     found = ingest_jobs.approx_property_label_counts(spark, data_dir("sf0.001"))
     assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
