@@ -1,23 +1,17 @@
 """Exact Jaccard join of documents over word shingles, for groups of near copies.
 
-The Jaccard distance is a metric, so documents can be compared with a few pivots instead of
-with each other: if a pivot lies within the search radius of one document of a linked pair,
-the other lies within twice the radius. Candidate regions come from signatures. The universe of
-shingles is dealt into more buckets than a linked pair can differ in, so the pair holds the
-same shingles in at least one bucket and meets in the region of that bucket's content. Pairs of
-long documents agree in a third of their buckets or more, so a fixed number of these is enough:
-that a pair meets in none is less likely than that two shingles have the same hash. The
-first document of each region, in a random order, is its pivot. Documents within twice the
-radius stay with it, as the boundary that the triangle inequality asks for; documents beyond
-the radius join again with other buckets and pivots if the region has any that lie farther out.
-
-Each document is first compared with one pivot only. Regions whose documents are all joined by
-then are settled, and their other pivots need no comparison.
-
-Distances to pivots settle most links. Parts of a region that only its boundary holds together
-are compared with each other if they share one of their documents' rarest shingles; documents
-that differ in all but a common passage do not. Documents with equal
-shingle sets count as one until the end. No pairs are formed between documents of a region.
+Candidate regions come from signatures. The universe of shingles is dealt into more buckets than a
+linked pair can differ in, so the pair holds the same shingles in at least one bucket and meets in
+the region of that bucket's content. Pairs of long documents agree in a third of their buckets or
+more, so a fixed number of these is enough: that a pair meets in none is less likely than that two
+shingles have the same hash.
+
+The first document of each region, in a random order, is its pivot. Each document is compared with
+one pivot only, however many regions it lies in, which joins most groups of near copies. Regions whose
+documents are all joined by then are settled. Documents of the others are compared with each other
+if they share one of their rarest shingles; documents that differ in all but a common passage do
+not. Large groups of texts that share much, but too little for a link, are thus told apart by the
+few places where they differ. Documents with equal shingle sets count as one until the end.
 """
 
 from __future__ import annotations
@@ -39,8 +33,6 @@ from offerweave.sources.tables import discard, read_table, stored
 MASK = (1 << 64) - 1
 BASE = 0xD1342543DE82EF95  # odd, so that it has an inverse among 64-bit values
 RATIO = 1.4  # between the sizes at the ends of a size class
-LEVELS = 4
-COMMON = 50_000
 MAX_SHINGLES = 2_000_000
 MISSED = 1e-12  # chance that a linked pair shares none of the buckets that are kept
 FILTER_BITS = 1 << 26
@@ -142,18 +134,6 @@ def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * sizes // 100)
 
 
-def _prefix(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Shingles of which two sets that are alike have one in common, with few ``common`` ones.
-
-    Whatever order all sets agree on, two such sets meet in its first part, since neither can
-    miss more shingles than that part has. Common shingles come last in this order.
-    """
-    at = np.searchsorted(common, shingles)
-    last = common[np.minimum(at, len(common) - 1)] == shingles if len(common) else np.zeros(len(shingles), bool)
-    size = np.array(len(shingles))
-    return np.concatenate([shingles[~last], shingles[last]])[:int(size - _needed(size, percent)) + 1]
-
-
 def _joined(sets: list[np.ndarray], label: np.ndarray, percent: int) -> np.ndarray:
     """``label`` after joining the labels of sets that are alike; ``sets`` come by ascending size.
 
@@ -211,25 +191,43 @@ def _likely_in(table: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _asked(pairs: DataFrame) -> DataFrame:
-    """Per document of ``pairs`` (``doc_id, pivot``) its other ``pivots`` and whether it ``is_pivot`` of another."""
+    """Per document of ``pairs`` (``doc_id, pivot``) its ``pivot``, null if that is itself, and whether it ``is_pivot`` of another."""
     other = F.col("doc_id") != F.col("pivot")
     ends = pairs.select("doc_id", F.when(other, F.col("pivot")).alias("pivot"), F.lit(False).alias("is_pivot")).unionByName(
         pairs.where(other).select(F.col("pivot").alias("doc_id"), F.lit(None).cast("long").alias("pivot"), F.lit(True).alias("is_pivot")))
-    return ends.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"), F.max("is_pivot").alias("is_pivot"))
+    return ends.groupBy("doc_id").agg(F.max("pivot").alias("pivot"), F.max("is_pivot").alias("is_pivot"))
 
 
 def _distances(measured: DataFrame) -> DataFrame:
-    """Sizes of the intersection and union of each document's shingles and those of its pivots.
+    """Sizes of the intersection and union of each document's shingles and those of its pivot.
 
     Sets go to their pivots directly, and only those of pivots are sent as such.
     """
     theirs = measured.filter("is_pivot").select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("theirs"))
     both = F.size(F.array_intersect("shingles", "theirs"))
     return stored(
-        measured.select("doc_id", "shingles", F.explode("pivots").alias("pivot")).join(theirs, "pivot")
+        measured.filter("pivot IS NOT NULL").select("doc_id", "shingles", "pivot").join(theirs, "pivot")
         .select("doc_id", "pivot", both.alias("both"), (F.size("shingles") + F.size("theirs") - both).alias("either")), "distances")
 
 
+def _rarest(members: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, part, shingle``: shingles of which two sets of different parts that are alike have one in common.
+
+    Whatever order all sets agree on, two such sets meet in its first part, since neither can miss more
+    shingles than that part has. Shingles of one part only come first in this order, then rare ones. The
+    former cannot be what two parts share, so they only take places, and most sets have nothing else there.
+    """
+    # A set has a shingle once, so no shingle is a large share of the rows. Both sides read the same shuffle.
+    rest = F.ceil(percent * F.size("shingles") / 100).cast("int") - 1
+    dealt = members.select("doc_id", "part", rest.alias("rest"), F.explode("shingles").alias("shingle")).repartition("shingle")
+    several = dealt.groupBy("shingle").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high")).filter(
+        "low != high").select("shingle", "n")
+    first = dealt.join(several.hint("shuffle_hash"), "shingle").groupBy("doc_id", "part", "rest").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+    left = F.greatest(F.size("found") - F.col("rest"), F.lit(0))
+    return first.select("doc_id", "part", F.explode(F.slice("found", 1, left)).alias("s")).select("doc_id", "part", "s.shingle")
+
+
 def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int = 5) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id``.
 
@@ -257,90 +255,43 @@ def near_copy_groups(docs: DataFrame, similarity: int = 80, shingle_words: int =
     firsts = copies.select(F.col("first").alias("doc_id")).distinct()
 
     keyed = signed.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    # Within the radius; within twice the radius.
-    near = 100 * F.col("both") >= similarity * F.col("either")
-    around = 100 * F.col("both") >= (2 * similarity - 100) * F.col("either")
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [shingle_set(t, shingle_words).view(np.int64) for t in rows["text"]]
             yield rows.drop(columns="text").assign(shingles=found)
 
-    for level in range(LEVELS):
-        # Flipping some bits of all ids gives another order at each level, and the same id back.
-        flip = F.lit(int(_mix(np.array([level + 1], np.uint64))[0] >> np.uint64(1)))
-        order = F.col("doc_id").bitwiseXOR(flip)
-        # Most keys occur once, so summing before the shuffle would only spill. A document has a key once at
-        # most, among many others, so no key is a large share of the rows. Both sides read the same shuffle.
-        dealt = keyed.repartition("key")
-        pivots = dealt.groupBy("key").agg(F.min(order).alias("pivot"), F.max(order).alias("other")).filter(
-            "pivot != other").select("key", F.col("pivot").bitwiseXOR(flip).alias("pivot"))
-        regions = stored(dealt.join(pivots.hint("shuffle_hash"), "key"), "regions")
-        if level == 0:
-            discard(signed)
-            first = regions.groupBy("doc_id").agg(F.min(F.col("pivot").bitwiseXOR(flip)).bitwiseXOR(flip).alias("pivot"))
-            asked = stored(_asked(first), "asked")
-            sets = stored(_likely_in(texts, asked).join(asked, "doc_id").mapInPandas(
-                collect, "doc_id long, pivots array<long>, is_pivot boolean, shingles array<long>"), "sets")
-            discard(asked)
-            edges = _distances(sets).filter(near).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("near"))
-            joined = stored(components(edges).select(F.col("id").alias("doc_id"), "component"), "joined")
-        # Regions whose documents are all joined are settled.
-        part = F.coalesce("component", "doc_id")
-        unsettled = regions.join(joined, "doc_id", "left").groupBy("key").agg(F.min(part).alias("low"), F.max(part).alias("high")).filter("low != high")
-        regions, before = stored(regions.join(unsettled.select("key"), "key", "left_semi"), "unsettled"), regions
-        discard(before)
-        asked = stored(_asked(regions.select("doc_id", "pivot").distinct()), "asked")
-        distances = _distances(sets.select("doc_id", "shingles").join(asked, "doc_id"))
-        discard(asked)
-        found = distances.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"), near.alias("near"), around.alias("around"))
-        last = level == LEVELS - 1
-        kept = found.select("a", "b", "near") if last else found.filter("around").select("a", "b", "near")
-        edges = edges.unionByName(kept)
-        if last:
-            break
-        beyond = regions.join(found.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), "near", "around"), ["doc_id", "pivot"])
-        open_keys = beyond.filter("not around").select("key").distinct()
-        again = stored(beyond.filter("not near").join(open_keys, "key", "left_semi").select("doc_id").distinct(), "again")
-        discard(regions)
-        if again.isEmpty():
-            break
-
-        def sign_again(batches: Iterator[pd.DataFrame], level: int = level) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                keys = [signatures(np.asarray(s, np.int64).view(np.uint64), share, level + 1) for s in rows["shingles"]]
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "keys": keys})
-
-        keyed = sets.select("doc_id", "shingles").join(again, "doc_id", "left_semi").mapInPandas(sign_again, "doc_id long, keys array<long>").select(
-            "doc_id", F.explode("keys").alias("key"))
-
-    linked = stored(components(edges.filter("near")), "linked")
-    # Groups that hold together only through the boundary are compared inside.
-    parts = edges.filter("not near").select("a", "b")
-    for end in ("a", "b"):
-        parts = parts.join(linked.select(F.col("id").alias(end), F.col("component").alias(f"{end}_part")), end, "left").withColumn(
-            end, F.coalesce(f"{end}_part", end)).drop(f"{end}_part")
-    loose = parts.filter("a != b").select(F.explode(F.array("a", "b")).alias("part")).distinct()
-    part_of = stored(
-        sets.select("doc_id").distinct().join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .select("doc_id", F.coalesce("component", "doc_id").alias("part")).join(loose, "part", "left_semi"), "part_of")
-    members = stored(sets.select("doc_id", "shingles").join(part_of, "doc_id"), "members")
-    discard(sets, part_of)
-    # At most COMMON shingles can each make up that fraction of all.
-    total = members.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    common = np.sort(np.array([r[0] for r in members.select(F.explode("shingles").alias("s")).groupBy("s").count().filter(
-        F.col("count") > max(1, total / COMMON)).select("s").collect()], np.int64))
-
-    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = [_prefix(np.sort(np.asarray(s, np.int64)), common, similarity) for s in rows["shingles"]]
-            yield pd.DataFrame({"part": np.repeat(rows["part"].to_numpy(), [len(f) for f in found]),
-                                "shingle": np.concatenate(found) if found else np.empty(0, np.int64)})
-
-    shared = stored(members.mapInPandas(rare, "part long, shingle long").distinct(), "rare_shingles")
+    # Mixing the ids gives a random order, and the same id back.
+    flip = F.lit(int(_mix(np.array([1], np.uint64))[0] >> np.uint64(1)))
+    order = F.col("doc_id").bitwiseXOR(flip)
+    # Most keys occur once, so summing before the shuffle would only spill. A document has a key once at
+    # most, among many others, so no key is a large share of the rows. Both sides read the same shuffle.
+    dealt = keyed.repartition("key")
+    pivots = dealt.groupBy("key").agg(F.min(order).alias("pivot"), F.max(order).alias("other")).filter(
+        "pivot != other").select("key", "pivot")
+    regions = stored(dealt.join(pivots.hint("shuffle_hash"), "key"), "regions")
+    discard(signed)
+    asked = stored(_asked(regions.groupBy("doc_id").agg(F.min("pivot").bitwiseXOR(flip).alias("pivot"))), "asked")
+    sets = stored(_likely_in(texts, asked).join(asked, "doc_id").mapInPandas(
+        collect, "doc_id long, pivot long, is_pivot boolean, shingles array<long>"), "sets")
+    discard(asked)
+    distances = _distances(sets)
+    near = 100 * F.col("both") >= similarity * F.col("either")
+    linked = stored(components(distances.filter(near).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))), "linked")
+    # Regions whose documents are all joined are settled.
+    part = F.coalesce("component", "doc_id")
+    placed = regions.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", "key", part.alias("part"))
+    unsettled = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
+    loose = stored(placed.join(unsettled.select("key"), "key", "left_semi").select("doc_id", "part").distinct(), "loose")
+    discard(regions)
+    members = stored(sets.select("doc_id", "shingles").join(loose, "doc_id"), "members")
+    discard(sets, loose)
+    shared = stored(_rarest(members, similarity), "rarest")
     hubs = shared.groupBy("shingle").agg(F.min("part").alias("hub"), F.max("part").alias("other")).filter("hub != other")
-    regions = stored(components(shared.join(hubs, "shingle").select(F.col("part").alias("a"), F.col("hub").alias("b"))), "loose")
-    open_members = members.join(regions.select(F.col("id").alias("part"), F.col("component").alias("region")), "part")
+    met = stored(shared.join(hubs, "shingle").select("doc_id", "part", "hub"), "met")
+    regions = stored(components(met.select(F.col("part").alias("a"), F.col("hub").alias("b"))), "regions")
+    open_members = members.join(met.select("doc_id").distinct(), "doc_id", "left_semi").join(
+        regions.select(F.col("id").alias("part"), F.col("component").alias("region")), "part")
     sizes = open_members.groupBy("region").agg(F.ceil(2 * F.sum(F.size("shingles")) / MAX_SHINGLES).alias("blocks"))
     # A region of more than MAX_SHINGLES is compared by pairs of blocks, so that any two documents meet.
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))

@@ -175,6 +175,19 @@ def test_near_copy_groups_match_all_pairs(spark, no_docs, similarity):
     assert near_copies.near_copy_groups(no_docs).count() == 0
 
 
+def test_each_document_is_compared_with_one_pivot(spark, monkeypatch):
+    """A large group of made-up texts that share much, of which only every other pair of neighbours is linked."""
+    rng, rows, base = random.Random(3), [], prose(11, 150).split()
+    for i in range(150):
+        words = [f"new{i}x{k}" if rng.random() < 0.05 else w for k, w in enumerate(base)]
+        rows += [" ".join(words), " ".join(words[:-1])]
+    compared, distances = [], near_copies._distances
+    monkeypatch.setattr(near_copies, "_distances", lambda sets: compared.append(found := distances(sets)) or found)
+    groups = near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), 90, 3)
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i - i % 2 for i in range(len(rows))}
+    assert 0 < sum(found.count() for found in compared) <= len(rows)
+
+
 def test_long_near_copies_meet_in_few_buckets():
     """Texts of thousands of shingles that are just alike enough, all made up."""
     rng = np.random.default_rng(1)
